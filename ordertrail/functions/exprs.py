@@ -30,6 +30,11 @@ def as_date(value: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def cutoff_literal(cutoff: dt.datetime) -> Column:
+    """A cutoff as a ``timestamp_ntz`` literal (folded to a constant by Catalyst)."""
+    return F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trailing_cutoff(as_of: dt.date | str | None, days: int) -> dt.datetime:
     """Midnight at the start of ``as_of`` minus ``days`` days.
 
@@ -50,10 +55,11 @@ def cutoff_column(as_of: Column, days: Column) -> Column:
     Windows longer than the calendar clamp to 0001-01-01, which keeps every
     row, instead of overflowing the date arithmetic.
     """
-    span = F.datediff(as_of, F.lit(_FIRST_DAY))
+    first_day = F.lit(_FIRST_DAY.isoformat()).cast("date")
+    span = F.datediff(as_of, first_day)
     start = (
         F.when(days.isNull() | (days < 0), F.lit(None).cast("date"))
-        .when(days > span, F.lit(_FIRST_DAY))
+        .when(days > span, first_day)
         .otherwise(F.date_sub(as_of, days.cast("int")))
     )
     return start.cast("timestamp_ntz")

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions.exprs import trailing_cutoff
+from ordertrail.functions.exprs import cutoff_literal, trailing_cutoff
 
 KEY = "external_id"
 
@@ -30,7 +30,7 @@ def trailing_window(
     The cutoff is a literal, so the filter reaches the Parquet scan as a
     pushed predicate. Negative ``days`` raises before any data is read.
     """
-    return records.where(F.col(column) >= F.lit(trailing_cutoff(as_of, days)))
+    return records.where(F.col(column) >= cutoff_literal(trailing_cutoff(as_of, days)))
 
 
 def preference(prefix: str = "") -> Column:
