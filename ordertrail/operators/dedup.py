@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.exprs import cutoff_literal, trailing_cutoff
+from ordertrail.session import shared_dir
 
 KEY = "external_id"
 
@@ -87,13 +88,20 @@ def rank_records(records: DataFrame, key: str = KEY, order: list[Column] | None
     hot key spreads over several buckets, ranked inside each bucket, and
     shifted by the row counts of the key's earlier buckets. Only keys that
     cross a bucket boundary need a shift; there are fewer of them than
-    buckets, so that table is tiny and joins by broadcast.
+    buckets, so that table is tiny and joins by broadcast. The cost over a
+    plain window is one range exchange and one checkpoint write.
     """
     order = order or preference_order()
     spark = records.sparkSession
+    shared_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = records.repartitionByRange(buckets, F.col(key), *order).withColumn(
-        "_bucket", F.spark_partition_id()
+    # The bucketed rows are checkpointed: the ranking, the bucket edges and
+    # the offsets must all see the same range bounds, and two executions
+    # of a range exchange may sample different ones.
+    ranged = (
+        records.repartitionByRange(buckets, F.col(key), *order)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint()
     )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = (

@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertrail.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
-    """Add the 1-based position of each row in a total order.
+    """Add the position of each row in a total order, counting from ``start``.
 
     ``row_number()`` over an unpartitioned window moves every row into one
     task. Here the rows are range-partitioned on the order (Spark samples
-    the bounds), sorted inside each partition, and numbered locally; the
-    row count of each partition then gives the offset of the next one. The
-    per-partition table has one row per shuffle partition and is
-    broadcast. Both branches read the same range exchange, which Spark
-    reuses instead of shuffling twice.
+    the bounds), sorted inside each partition, and written once with a
+    reliable ``checkpoint()`` to the shared checkpoint folder. Rows are then
+    numbered within their partition, and the row count of each partition
+    gives the offset of the next one; that table has one row per partition
+    and is broadcast. The checkpoint fixes the partitioning, so the counts
+    and the numbering see the same partitions (two separate range
+    exchanges could sample different bounds), and it survives the loss of
+    an executor.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the row's ordinal within the partition in the lower 33 bits; the
-    # ordinal follows the sorted order because nothing reorders rows between
-    # the sort and this projection.
+    # ordinal follows the stored (sorted) order of the checkpoint.
     local = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -19,9 +19,15 @@ def formatted(col: str, dtype: T.DataType) -> Column:
     return csv_field(c.cast("string"))
 
 
+def csv_text(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """The CSV line of a row of ``df`` over ``columns`` (default: all, in order)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return csv_line(*[formatted(c, types[c]) for c in (columns or df.columns)])
+
+
 def csv_lines(df: DataFrame) -> DataFrame:
     """Each row of ``df`` as one CSV line (column ``line``), in column order."""
-    return df.select(csv_line(*[formatted(f.name, f.dataType) for f in df.schema.fields]).alias("line"))
+    return df.select(csv_text(df).alias("line"))
 
 
 def header_line(df: DataFrame) -> str:
