@@ -66,7 +66,7 @@ def status_funnel(lines: DataFrame, stages: list[tuple[int, str]] = STAGES) -> D
         .agg(F.count(F.lit(1)).alias("n"))
     )
     spark = lines.sparkSession
-    steps = spark.range(1).select(F.explode(stage_rows(stages)).alias("s")).select("s.*")
+    steps = spark.range(0, 1, 1, 1).select(F.explode(stage_rows(stages)).alias("s")).select("s.*")
     filled = steps.join(F.broadcast(counts), "status", "left").select(
         "step", "status", F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count")
     )

@@ -22,7 +22,7 @@ from ordertrail.sources.tables import read_table
 
 
 def _header(spark: SparkSession, columns: list[str], line_no: int | None) -> DataFrame:
-    head = spark.range(1).select(F.lit(",".join(columns)).alias("line"))
+    head = spark.range(0, 1, 1, 1).select(F.lit(",".join(columns)).alias("line"))
     if line_no is None:
         return head
     return head.select(F.lit(line_no).cast("bigint").alias("line_no"), "line")

@@ -42,7 +42,7 @@ def with_header(df: DataFrame) -> DataFrame:
     partition order after it.
     """
     spark = df.sparkSession
-    head = spark.range(1).select(F.lit(header_line(df)).alias("line"))
+    head = spark.range(0, 1, 1, 1).select(F.lit(header_line(df)).alias("line"))
     return head.unionAll(csv_lines(df))
 
 
