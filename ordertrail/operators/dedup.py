@@ -61,22 +61,41 @@ def preference_order() -> list[Column]:
     ]
 
 
+# Record columns that the preference struct already carries.
+_IN_PREFERENCE = ("id", "delivered_at", "updated_at")
+
+
 def best_records(records: DataFrame, key: str = KEY, columns: list[str] | None = None) -> DataFrame:
     """One row per key: the whole preferred record.
 
     Written as a grouped ``max`` over a struct that starts with the
-    preference key and carries the record's columns, instead of a
+    preference key and carries the record's other columns, instead of a
     ``row_number`` window. The aggregate combines map-side before the
     shuffle, so a key that holds a large share of all records costs one
     partial row per input partition rather than one oversized sort task.
-    The remaining columns only break ties between copies of the same record,
+    The id and both timestamps travel only inside the preference. The
+    remaining columns only break ties between copies of the same record,
     which keeps the result deterministic.
     """
     columns = columns or list(records.columns)
-    rest = [c for c in columns if c != key]
+    rest = [c for c in columns if c != key and c not in _IN_PREFERENCE]
     packed = F.struct(preference().alias("pref"), *[F.col(c) for c in rest])
     best = records.groupBy(key).agg(F.max(packed).alias("best"))
-    return best.select(*[F.col(key) if c == key else F.col(f"best.{c}").alias(c) for c in columns])
+
+    def out(c: str) -> Column:
+        if c == key:
+            return F.col(key)
+        if c in _IN_PREFERENCE:
+            return _in_preference(c).alias(c)
+        return F.col(f"best.{c}").alias(c)
+
+    return best.select(*[out(c) for c in columns])
+
+
+def _in_preference(c: str) -> Column:
+    if c == "id":
+        return F.bitwise_not(F.col("best.pref.neg_id"))
+    return F.col(f"best.pref.{c}")
 
 
 def rank_records(records: DataFrame, key: str = KEY, order: list[Column] | None = None) -> DataFrame:

@@ -64,7 +64,9 @@ def order_lines(
     that need it, so that shared plans never pay for a global sort.
     """
     recent = trailing_window(records, as_of, days)
-    return lines_of(best_records(recent), items, sellers)
+    # Only the columns the export needs travel through the shuffle.
+    chosen = best_records(recent, columns=["id", "external_id", "date", "channel", "seller_id", "status"])
+    return lines_of(chosen, items, sellers)
 
 
 def undeduplicated_lines(
