@@ -1,0 +1,61 @@
+"""The generator: independent of partitioning, planted rates, and a CSV round trip."""
+
+import datetime as dt
+
+import pytest
+
+from ordertrail.sources.csv_tables import load_tables
+from ordertrail.sources.generate import make_tables
+from ordertrail.sources.sinks import write_csv_text
+from ordertrail.sources.tables import read_order_tables
+
+AS_OF = dt.date(2025, 12, 1)
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    return make_tables(spark, "tester@example.com", orders=20000, as_of=AS_OF, partitions=3)
+
+
+def test_independent_of_partitioning(spark, generated):
+    _, records, items = generated
+    _, records7, items7 = make_tables(spark, "tester@example.com", orders=20000, as_of=AS_OF, partitions=7)
+    assert sorted(records.collect()) == sorted(records7.collect())
+    assert sorted(items.collect()) == sorted(items7.collect())
+
+
+def test_planted_rates(generated):
+    sellers, records, items = generated
+    n = records.count()
+    keys = records.select("external_id").distinct().count()
+    assert 0.03 < (n - keys) / n < 0.07
+    orphan = records.where("seller_id > 30").count() / n
+    assert 0.002 < orphan < 0.009
+    delivered = records.where("status = 'delivered'").count() / n
+    assert 0.69 < delivered < 0.75
+    assert records.where("status = 'delivered' AND delivered_at IS NULL").count() == 0
+    assert records.where("status <> 'delivered' AND delivered_at IS NOT NULL").count() == 0
+    assert records.where("updated_at <= date").count() == 0
+    m = items.count()
+    assert 2.7 < m / n < 3.3
+    assert 0.006 < items.where("qty <= 0").count() / m < 0.014
+    below = items.where("revenue < cost AND qty > 0").count() / m
+    assert 0.014 < below < 0.027
+    dates = records.agg({"date": "min"}).first()[0], records.agg({"date": "max"}).first()[0]
+    assert dates[0] >= dt.datetime(2025, 7, 4) and dates[1] <= dt.datetime(2025, 12, 1)
+
+
+def test_csv_round_trip(spark, generated, tmp_path):
+    sellers, records, items = generated
+    src = tmp_path / "csv"
+    for df, name in ((sellers, "sellers.csv"), (records, "orders.csv"), (items, "order_items.csv")):
+        write_csv_text(df.coalesce(1), str(tmp_path / "parts" / name))
+        part = sorted((tmp_path / "parts" / name).glob("part-*"))
+        src.mkdir(exist_ok=True)
+        (src / name).write_text("".join(p.read_text(encoding="utf-8") for p in part), encoding="utf-8")
+    dst = str(tmp_path / "tables")
+    load_tables(spark, str(src), dst)
+    loaded = read_order_tables(spark, dst)
+    assert sorted(loaded.sellers.collect()) == sorted(sellers.collect())
+    assert sorted(loaded.records.collect()) == sorted(records.collect())
+    assert sorted(loaded.items.collect()) == sorted(items.collect())
