@@ -46,3 +46,23 @@ CASES = [
 def test_job_matches_sql(spark, request, tables, job, text):
     folder = request.getfixturevalue(tables)
     assert_same_rows(job(spark, folder), folder, text)
+
+
+def plan_text(df, capsys):
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    return capsys.readouterr().out
+
+
+def test_sql_interface_gives_the_export(spark, small, capsys):
+    from ordertrail.plans.sql_export import order_lines_export_sql
+
+    df = order_lines_export_sql(spark, small)
+    assert_same_rows(df, small, sql.ORDER_LINES_EXPORT_SQL)
+    assert "GreaterThanOrEqual(date," in plan_text(df, capsys)
+
+
+def test_export_plan_pushes_the_window_and_has_no_python(spark, small, capsys):
+    plan = plan_text(export.order_lines_export(spark, small), capsys)
+    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date," in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
