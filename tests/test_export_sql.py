@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same_rows
-from ordertrail.plans import audit, export
+from ordertrail.plans import audit, export, insights
 from ordertrail.plans import export_sql as sql
 
 CASES = [
@@ -38,6 +38,8 @@ CASES = [
     (audit.orphan_seller_records, sql.ORPHAN_SELLER_RECORDS_SQL),
     (audit.orphan_item_lines, sql.ORPHAN_ITEM_LINES_SQL),
     (audit.constraint_violations, sql.CONSTRAINT_VIOLATIONS_SQL),
+    (insights.monthly_sales, sql.MONTHLY_SALES_SQL),
+    (insights.seller_resend_share, sql.SELLER_RESEND_SHARE_SQL),
 ]
 
 
