@@ -30,11 +30,25 @@ def sort_lines(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("date"), "external_id", "sku", "order_id", "qty", "revenue", "cost")
 
 
+def channel_margin_from_summary(summary: DataFrame) -> DataFrame:
+    """Channel margins as the summary's margins summed per channel.
+
+    Each order line belongs to exactly one channel and seller group, so this
+    equals summing the lines per channel, from a table of a few hundred rows.
+    """
+    return (
+        summary.groupBy("channel")
+        .agg(F.sum("margin").cast("decimal(28,2)").alias("margin"))
+        .orderBy("channel")
+    )
+
+
 def report_tables(export: DataFrame) -> dict[str, DataFrame]:
     """All report tables except the lines themselves, from one export."""
+    summary = aggregates.sales_summary(export)
     return {
-        "summary": aggregates.sort_summary(aggregates.sales_summary(export)),
-        "channel_margin": aggregates.channel_margin(export).orderBy("channel"),
+        "summary": aggregates.sort_summary(summary),
+        "channel_margin": channel_margin_from_summary(summary),
         "funnel": funnel.status_funnel(export),
         "check_counts": checks.check_counts(export),
         "check_rows": checks.check_rows(export),
@@ -44,7 +58,9 @@ def report_tables(export: DataFrame) -> dict[str, DataFrame]:
 def write_report(spark: SparkSession, export: DataFrame, out: str, fmt: str = "parquet") -> dict[str, str]:
     """Write the six report tables under ``out``, replacing an earlier report.
 
-    Returns the path of each table.
+    The lines are written first and every other table is computed from the
+    written copy; the channel margins are derived from the summary. Returns
+    the path of each table.
     """
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES}
     if fmt == "parquet":
@@ -53,8 +69,17 @@ def write_report(spark: SparkSession, export: DataFrame, out: str, fmt: str = "p
     else:
         reused = export.checkpoint()
         write_table(sort_lines(reused), paths["order_lines"], fmt)
-    for name, table in report_tables(reused).items():
-        write_table(table, paths[name], fmt)
+    tables = report_tables(reused)
+    summary = aggregates.sales_summary(reused)
+    if fmt == "parquet":
+        write_table(aggregates.sort_summary(summary), paths["summary"], fmt)
+        tables["channel_margin"] = channel_margin_from_summary(spark.read.parquet(paths["summary"]))
+    else:
+        summary = summary.checkpoint()
+        write_table(aggregates.sort_summary(summary), paths["summary"], fmt)
+        tables["channel_margin"] = channel_margin_from_summary(summary)
+    for name in ("channel_margin", "funnel", "check_counts", "check_rows"):
+        write_table(tables[name], paths[name], fmt)
     return paths
 
 
