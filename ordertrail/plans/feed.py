@@ -103,29 +103,34 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, store: str) -> None:
     )
 
 
+def _store(spark: SparkSession, store: str) -> DataFrame:
+    """The delivery store; the partition column is read back as ``bigint``."""
+    return spark.read.parquet(store).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
 def judgements(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).where(F.col("kind") == "judgement").select(
+    return _store(spark, store).where(F.col("kind") == "judgement").select(
         "batch_id", "accepted", "order_rows", "item_rows", "violations"
     )
 
 
 def loaded_records(spark: SparkSession, store: str) -> DataFrame:
     """Typed order records of accepted deliveries, with their batch and line."""
-    return spark.read.parquet(store).where(F.col("kind") == "order").select(
+    return _store(spark, store).where(F.col("kind") == "order").select(
         "batch_id", "line_no", *RECORD_COLUMNS
     )
 
 
 def loaded_items(spark: SparkSession, store: str) -> DataFrame:
     """Typed order lines of accepted deliveries, with their batch and line."""
-    return spark.read.parquet(store).where(F.col("kind") == "item").select(
+    return _store(spark, store).where(F.col("kind") == "item").select(
         "batch_id", "line_no", *ITEM_COLUMNS
     )
 
 
 def rejected_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every raw line of a rejected delivery, with the rules it fails."""
-    return spark.read.parquet(store).where(F.col("kind") == "rejected_line").select(
+    return _store(spark, store).where(F.col("kind") == "rejected_line").select(
         "batch_id", "file_name", "line_no", "line", "rules"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordertrail.plans.feed import judgements, load_deliveries
 from ordertrail.schemas import FEED_LINES
 from ordertrail.session import run_dir, shared_dir
+from ordertrail.sources.tables import conform
 from ordertrail.streaming.sources import run_available, start_batches, table_stream
 
 
@@ -29,7 +30,7 @@ def delivery_loader(spark: SparkSession, staging: str, store: str):
             .parquet(staging)
         )
         touched = batch.select("batch_id").distinct()
-        staged = spark.read.parquet(staging).join(touched, "batch_id", "left_semi").select(*FEED_LINES.fieldNames())
+        staged = conform(spark.read.parquet(staging), FEED_LINES).join(touched, "batch_id", "left_semi")
         load_deliveries(spark, staged, store)
 
     return handle
