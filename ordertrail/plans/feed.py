@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators import aggregates, lines
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.plans.report import build_report
 from ordertrail.schemas import ITEM_COLUMNS, MONEY, RECORD_COLUMNS
@@ -257,11 +256,3 @@ def feed_sales_report(
     )
     paths = build_report(spark, tables, f"{work}/report", days, as_of)
     return spark.read.parquet(paths["summary"])
-
-
-def feed_summary(spark: SparkSession, store: str, sellers: DataFrame, as_of, days) -> DataFrame:
-    """Summary of the accepted deliveries in a store, without writing a report."""
-    export = lines.order_lines(
-        latest_records(loaded_records(spark, store)), loaded_items(spark, store), sellers, as_of, days
-    )
-    return aggregates.sales_summary(export)
