@@ -46,11 +46,15 @@ def export_order_lines_csv(
     """Write the export as one CSV file (header first, delivery order) and return its lines.
 
     The sorted export is checkpointed once while positions are assigned;
-    the file and the returned rows both read that copy.
+    the file and the returned rows both read that copy, and the file is
+    written without a second global sort.
     """
     out = out or run_dir(spark, "export-csv")
     numbered = export_csv_lines(spark, folder, as_of, days)
-    numbered.orderBy("line_no").select("line").write.mode("overwrite").text(out)
+    # The header frame has one partition and comes first; the numbered rows
+    # keep the range order of their checkpoint partitions, so sorting inside
+    # each partition is enough for the part files to form the ordered file.
+    numbered.sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(out)
     return numbered
 
 
