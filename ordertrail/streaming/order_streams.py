@@ -1,6 +1,7 @@
 """Keep the best records and the export current as records and lines stream in.
 
-Two streams feed two tables in the shared work folder:
+Records and lines arrive through one streaming query (the two sources are
+unioned), and every micro-batch updates two tables in the shared work folder:
 
 - order records go through the trailing window (when one is given) and are
   merged into a keyed table holding the best record per business key. The
@@ -12,22 +13,23 @@ Two streams feed two tables in the shared work folder:
   (``_epoch=<batch id>``), written with dynamic overwrite, so a replayed
   batch replaces its own lines instead of doubling them.
 
-The export, summary, funnel and checks are then ordinary batch jobs over
-the two tables: a record replaced as best for its key takes its lines out
-of every result, and a line whose record never arrives never appears.
+The export, summary, funnel and checks are ordinary batch jobs over the two
+tables, and the summary, funnel and check counts are rewritten after every
+micro-batch: a record replaced as best for its key takes its lines out of
+every result, and a line whose record never arrives never appears.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators import aggregates, checks, dedup, funnel, lines
-from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.functions.exprs import cutoff_literal, trailing_cutoff
+from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.schemas import ITEM_COLUMNS, ORDER_ITEMS, ORDER_RECORDS, RECORD_COLUMNS
 from ordertrail.session import run_dir, shared_dir
 from ordertrail.sources.keyed import read_keyed, upsert_keyed
@@ -51,6 +53,8 @@ def best_records_merger(spark: SparkSession, table: str, window=None):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(*RECORD_COLUMNS)
+        if rows.isEmpty():
+            return
         if window is not None:
             rows = rows.where(F.col("date") >= window)
         upsert_keyed(
@@ -70,6 +74,8 @@ def lines_appender(table: str):
     """A micro-batch handler storing the batch's lines under its own epoch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch.isEmpty():
+            return
         (
             batch.select(*ITEM_COLUMNS)
             .withColumn("_epoch", F.lit(epoch).cast("bigint"))
@@ -105,6 +111,38 @@ def stream_best_records(
     return table
 
 
+def _tagged(stream: DataFrame, kind: str, columns: list[str], types: dict[str, str]) -> DataFrame:
+    """A stream in the shared intake layout: ``kind`` plus every record and line column."""
+    present = set(columns)
+    return stream.select(
+        F.lit(kind).alias("kind"),
+        *[F.col(c) if c in present else F.lit(None).cast(t).alias(c) for c, t in types.items()],
+    )
+
+
+def intake_handler(spark: SparkSession, best: str, items: str, window, refresh=None):
+    """Merge one micro-batch of records and lines, then refresh the maintained results.
+
+    Records and lines of the same micro-batch are handled together: lines are
+    stored first, the best records merged second, and ``refresh`` (if given)
+    recomputes and overwrites the result tables from the two stored tables,
+    so the results are current after every micro-batch. Each step replaces
+    rather than appends, so a replayed micro-batch changes nothing.
+    """
+    merge_records = best_records_merger(spark, best, window)
+    store_lines = lines_appender(items)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        store_lines(batch.where(F.col("kind") == "item").select(*ITEM_COLUMNS), epoch)
+        merge_records(batch.where(F.col("kind") == "record").select(*RECORD_COLUMNS), epoch)
+        batch.unpersist()
+        if refresh is not None:
+            refresh(epoch)
+
+    return handle
+
+
 def stream_order_intake(
     spark: SparkSession,
     folder: str,
@@ -112,23 +150,27 @@ def stream_order_intake(
     as_of: dt.date | str | None = PERIOD_END,
     days: int = PERIOD_DAYS,
     max_files: int | None = None,
+    refresh=None,
 ) -> tuple[str, str]:
-    """Drain both streams (records through the window, lines as they come)."""
+    """Drain the record and line streams as one streaming query.
+
+    The two sources are unioned in a shared layout, so every micro-batch
+    sees the records and lines that arrived together, in any order relative
+    to each other. Progress is one checkpoint for both sources.
+    """
     shared_dir(spark)
     window = cutoff_literal(trailing_cutoff(as_of, days))
     best = f"{work}/best_records"
     items = f"{work}/order_items"
-    rq = start_batches(
-        table_stream(spark, folder, "order_records", max_files),
-        best_records_merger(spark, best, window),
-        f"{work}/_progress/records",
-    )
-    iq = start_batches(
-        table_stream(spark, folder, "order_items", max_files),
-        lines_appender(items),
-        f"{work}/_progress/items",
+    types = {f.name: f.dataType.simpleString() for f in ORDER_RECORDS.fields + ORDER_ITEMS.fields}
+    records = _tagged(table_stream(spark, folder, "order_records", max_files), "record", RECORD_COLUMNS, types)
+    lines_in = _tagged(table_stream(spark, folder, "order_items", max_files), "item", ITEM_COLUMNS, types)
+    q = start_batches(
+        records.unionByName(lines_in),
+        intake_handler(spark, best, items, window, refresh),
+        f"{work}/_progress/intake",
     )
-    run_available([rq, iq])
+    run_available([q])
     return best, items
 
 
@@ -155,27 +197,42 @@ def best_orders_stream(spark: SparkSession, folder: str, work: str | None = None
     return current_best(spark, table)
 
 
-def _intake(spark: SparkSession, folder: str, work: str | None, purpose: str) -> DataFrame:
+def _maintained(spark: SparkSession, folder: str, work: str | None, purpose: str, build) -> DataFrame:
+    """Run the intake and keep ``build(export)`` current in ``{work}/result``."""
     work = work or run_dir(spark, purpose)
-    best, items = stream_order_intake(spark, folder, work)
-    return current_lines(spark, folder, best, items)
+    best, items = f"{work}/best_records", f"{work}/order_items"
+    result = f"{work}/result"
+
+    def refresh(epoch: int) -> None:
+        build(current_lines(spark, folder, best, items)).write.mode("overwrite").parquet(result)
+
+    stream_order_intake(spark, folder, work, refresh=refresh)
+    if not _table_exists(spark, result):
+        refresh(-1)
+    return spark.read.parquet(result)
 
 
 def order_lines_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The export maintained from streamed records and lines."""
-    return _intake(spark, folder, work, "order-lines-stream")
+    """The export maintained from streamed records and lines.
+
+    The export itself is not rewritten per micro-batch (it is as large as
+    its inputs); it is read from the two maintained tables.
+    """
+    work = work or run_dir(spark, "order-lines-stream")
+    best, items = stream_order_intake(spark, folder, work)
+    return current_lines(spark, folder, best, items)
 
 
 def sales_summary_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The channel and seller summary over the streamed export."""
-    return aggregates.sales_summary(_intake(spark, folder, work, "summary-stream"))
+    """The channel and seller summary, refreshed after every micro-batch."""
+    return _maintained(spark, folder, work, "summary-stream", aggregates.sales_summary)
 
 
 def check_counts_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The four check counts over the streamed export."""
-    return checks.check_counts(_intake(spark, folder, work, "checks-stream"))
+    """The four check counts, refreshed after every micro-batch."""
+    return _maintained(spark, folder, work, "checks-stream", checks.check_counts)
 
 
 def status_funnel_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The status funnel over the streamed export."""
-    return funnel.status_funnel(_intake(spark, folder, work, "funnel-stream"))
+    """The status funnel, refreshed after every micro-batch."""
+    return _maintained(spark, folder, work, "funnel-stream", funnel.status_funnel)
