@@ -96,16 +96,28 @@ def stream_best_records(
     days: int | None = None,
     max_files: int | None = None,
 ) -> str:
-    """Drain the order-record stream into the keyed best-record table; return its path."""
+    """Drain the order-record stream into the keyed best-record table; return its path.
+
+    The best record per key is a stateful streaming aggregation: Spark's
+    state store keeps the current best of every key (and restores it from
+    the checkpoint after a restart), and in update mode each micro-batch
+    emits only the keys whose best changed, which are then upserted into
+    the keyed table. No watermark bounds the state, because every key
+    stays live; on a cluster a RocksDB state store keeps that state off
+    the heap.
+    """
     shared_dir(spark)
-    window = None
+    stream = table_stream(spark, folder, "order_records", max_files)
     if days is not None:
-        window = cutoff_literal(trailing_cutoff(as_of, days))
+        stream = stream.where(F.col("date") >= cutoff_literal(trailing_cutoff(as_of, days)))
     table = f"{work}/best_records"
-    q = start_batches(
-        table_stream(spark, folder, "order_records", max_files),
-        best_records_merger(spark, table, window),
-        f"{work}/_progress/records",
+    q = (
+        dedup.best_records(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(best_records_merger(spark, table))
+        .option("checkpointLocation", f"{work}/_progress/records")
+        .trigger(availableNow=True)
+        .start()
     )
     run_available([q])
     return table
