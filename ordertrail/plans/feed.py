@@ -52,7 +52,11 @@ STORE_COLUMNS = {
 
 def _store_rows(df: DataFrame, kind: str) -> DataFrame:
     present = set(df.columns)
-    cols = [F.col(c).cast(t).alias(c) if c in present else F.lit(None).cast(t).alias(c) for c, t in STORE_COLUMNS.items() if c != "kind"]
+    cols = [
+        F.col(c).cast(t).alias(c) if c in present else F.lit(None).cast(t).alias(c)
+        for c, t in STORE_COLUMNS.items()
+        if c != "kind"
+    ]
     return df.select("batch_id", F.lit(kind).alias("kind"), *cols)
 
 

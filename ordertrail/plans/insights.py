@@ -15,7 +15,9 @@ from ordertrail.sources.tables import read_table
 DateLike = dt.date | str | None
 
 
-def monthly_sales(spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS) -> DataFrame:
+def monthly_sales(
+    spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
+) -> DataFrame:
     """Revenue, cost, margin, lines and distinct orders per calendar month of the order date."""
     export = export_lines(spark, folder, as_of, days)
     return (

@@ -65,8 +65,17 @@ def test_feed_sales_report(spark, request, tables, tmp_path):
     itm = pd.DataFrame([row for _, row in items], columns=ITEM_COLUMNS)
     con.register("rec_df", rec)
     con.register("itm_df", itm)
-    con.execute("CREATE VIEW order_records AS SELECT CAST(id AS BIGINT) AS id, external_id, CAST(date AS TIMESTAMP) AS date, channel, CAST(seller_id AS BIGINT) AS seller_id, status, CAST(updated_at AS TIMESTAMP) AS updated_at, CAST(delivered_at AS TIMESTAMP) AS delivered_at FROM rec_df")
-    con.execute("CREATE VIEW order_items AS SELECT CAST(order_id AS BIGINT) AS order_id, sku, CAST(qty AS BIGINT) AS qty, CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(cost AS DECIMAL(18,2)) AS cost FROM itm_df")
+    con.execute(
+        "CREATE VIEW order_records AS SELECT CAST(id AS BIGINT) AS id, external_id, "
+        "CAST(date AS TIMESTAMP) AS date, channel, CAST(seller_id AS BIGINT) AS seller_id, status, "
+        "CAST(updated_at AS TIMESTAMP) AS updated_at, CAST(delivered_at AS TIMESTAMP) AS delivered_at "
+        "FROM rec_df"
+    )
+    con.execute(
+        "CREATE VIEW order_items AS SELECT CAST(order_id AS BIGINT) AS order_id, sku, "
+        "CAST(qty AS BIGINT) AS qty, CAST(revenue AS DECIMAL(18,2)) AS revenue, "
+        "CAST(cost AS DECIMAL(18,2)) AS cost FROM itm_df"
+    )
     con.execute(f"CREATE VIEW sellers AS SELECT * FROM read_parquet('{small}/sellers.parquet')")
     want = normalized(con.execute(export_sql.SALES_SUMMARY_SQL).fetchall())
     got = normalized(feed_jobs.feed_sales_report(spark, small, str(tmp_path / "r")).collect())
