@@ -65,7 +65,6 @@ RULES = ["bad_header", "ragged_row", "blank_required", "bad_value", "duplicate_i
 # possessive quantifiers keep Java's regex engine from backtracking, and
 # from recursing per character, on long fields.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 _EACH_FIELD = rf",({_FIELD})"
 
 _PATTERNS = {
@@ -84,13 +83,17 @@ def cleaned_text(line: Column, line_no: Column) -> Column:
     ).otherwise(no_cr)
 
 
-def split_fields(text: Column) -> Column:
-    """The line's fields, unquoted, as an array of strings.
+def raw_fields(text: Column) -> Column:
+    """The line's fields as written (quotes kept), as an array of strings.
 
     Every field is matched together with the comma before it (a comma is
     prepended to the line), so empty fields are never lost between matches.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_EACH_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_EACH_FIELD), 1)
+
+
+def unquoted(raw: Column) -> Column:
+    """Fields without their enclosing quotes, inner doubled quotes undone."""
     return F.transform(
         raw,
         lambda f: F.when(
@@ -100,8 +103,19 @@ def split_fields(text: Column) -> Column:
     )
 
 
-def well_formed(text: Column) -> Column:
-    return text.rlike(_WELL_FORMED)
+def split_fields(text: Column) -> Column:
+    """The line's fields, unquoted."""
+    return unquoted(raw_fields(text))
+
+
+def well_formed(text: Column, raw: Column) -> Column:
+    """Whether the matched fields cover the whole line.
+
+    The field pattern only matches well-formed fields, so the matches join
+    back to the line exactly when nothing (an open quote, a quote inside a
+    bare field, text after a closing quote) was skipped.
+    """
+    return F.array_join(raw, ",") == text
 
 
 def parse_value(raw: Column, kind: str) -> Column:
@@ -184,10 +198,12 @@ def judge(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         prepared_lines.where(F.col("line_no") > 1)
         .join(files.select("batch_id", "file_name", "header", "header_ok"), ["batch_id", "file_name"], "left")
         .withColumn("judged", F.coalesce("header_ok", F.lit(False)))
-        .withColumn("fields", split_fields(F.col("text")))
+        .withColumn("raw", raw_fields(F.col("text")))
+        .withColumn("fields", unquoted(F.col("raw")))
         .withColumn(
             "ragged_row",
-            F.col("judged") & (~well_formed(F.col("text")) | (F.size("fields") != F.size("header"))),
+            F.col("judged")
+            & (~well_formed(F.col("text"), F.col("raw")) | (F.size("fields") != F.size("header"))),
         )
     )
     order_typed, order_blank, order_wrong = _layout_columns(ORDERS_FILE)
