@@ -24,6 +24,8 @@ from ordertrail.sources import feed as csvfeed
 from ordertrail.sources.keyed import read_keyed, write_keyed
 from ordertrail.sources.tables import OrderTables, read_table
 
+LINES_PER_FILE = 100_000
+
 STORE_COLUMNS = {
     "kind": "string",
     "file_name": "string",
@@ -86,9 +88,10 @@ def delivery_outcomes(feed: DataFrame, judged: DataFrame, files: DataFrame) -> D
 def load_deliveries(spark: SparkSession, feed: DataFrame, store: str) -> None:
     """Validate every delivery in ``feed`` and write its outcome to ``store``.
 
-    Rows are range-partitioned on (batch, kind, line), so a very large
-    delivery is written by several tasks and a partition folder receives
-    few files.
+    Rows are hash-partitioned on (delivery, kind, block of 100,000 lines):
+    a very large delivery is written by several tasks, a delivery folder
+    receives few files however its lines were spread over the input, and
+    no sampling pass is needed as for a range partitioning.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared_dir(spark)
@@ -98,7 +101,7 @@ def load_deliveries(spark: SparkSession, feed: DataFrame, store: str) -> None:
     judged = judged.checkpoint()
     (
         delivery_outcomes(feed, judged, files)
-        .repartitionByRange(parts, "batch_id", "kind", "line_no")
+        .repartition(parts, "batch_id", "kind", F.floor(F.coalesce("line_no", F.lit(0)) / LINES_PER_FILE))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
