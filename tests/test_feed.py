@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from feed_reference import judge
+from feed_rules import judge
 from ordertrail.plans import feed as feed_jobs
 from ordertrail.schemas import FEED_LINES
 from ordertrail.sources import feed as csvfeed

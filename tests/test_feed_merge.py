@@ -5,7 +5,7 @@ import pytest
 import pandas as pd
 import pyarrow.parquet as pq
 
-from feed_reference import judge
+from feed_rules import judge
 from oracle import normalized
 from ordertrail.plans import export_sql
 from ordertrail.plans import feed as feed_jobs
@@ -14,7 +14,7 @@ RECORD_COLUMNS = ["id", "external_id", "date", "channel", "seller_id", "status",
 ITEM_COLUMNS = ["order_id", "sku", "qty", "revenue", "cost"]
 
 
-def reference_loads(folder):
+def expected_loads(folder):
     rows = [
         (r["batch_id"], r["file_name"], r["line_no"], r["line"])
         for r in pq.read_table(f"{folder}/feed_lines.parquet").to_pylist()
@@ -37,7 +37,7 @@ def reference_loads(folder):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_merge_feed_records(spark, request, tables, tmp_path):
     small = request.getfixturevalue(tables)
-    records, _ = reference_loads(small)
+    records, _ = expected_loads(small)
     base = {r["id"]: r for r in pq.read_table(f"{small}/order_records.parquet").to_pylist()}
     for rid, (_, row) in records.items():
         base[rid] = row
@@ -49,7 +49,7 @@ def test_merge_feed_records(spark, request, tables, tmp_path):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_merge_feed_items(spark, request, tables, tmp_path):
     small = request.getfixturevalue(tables)
-    _, items = reference_loads(small)
+    _, items = expected_loads(small)
     base = [(None, *[r[c] for c in ITEM_COLUMNS]) for r in pq.read_table(f"{small}/order_items.parquet").to_pylist()]
     want = normalized(base + [(b, *[row[c] for c in ITEM_COLUMNS]) for b, row in items])
     got = normalized(feed_jobs.merge_feed_items(spark, small, str(tmp_path / "m")).collect())
@@ -59,7 +59,7 @@ def test_merge_feed_items(spark, request, tables, tmp_path):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_feed_sales_report(spark, request, tables, tmp_path):
     small = request.getfixturevalue(tables)
-    records, items = reference_loads(small)
+    records, items = expected_loads(small)
     con = duckdb.connect()
     rec = pd.DataFrame([row for _, row in records.values()], columns=RECORD_COLUMNS)
     itm = pd.DataFrame([row for _, row in items], columns=ITEM_COLUMNS)
