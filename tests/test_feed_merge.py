@@ -80,3 +80,14 @@ def test_feed_sales_report(spark, request, tables, tmp_path):
     want = normalized(con.execute(export_sql.SALES_SUMMARY_SQL).fetchall())
     got = normalized(feed_jobs.feed_sales_report(spark, small, str(tmp_path / "r")).collect())
     assert got == want
+
+
+def test_merging_again_changes_nothing(spark, small, tmp_path):
+    from ordertrail.sources.tables import read_table
+
+    store = str(tmp_path / "deliveries")
+    feed_jobs.load_deliveries(spark, feed_jobs.feed_lines(spark, small), store)
+    loaded = feed_jobs.loaded_records(spark, store)
+    once = feed_jobs.merge_records(read_table(spark, small, "order_records"), loaded)
+    twice = feed_jobs.merge_records(once, loaded)
+    assert normalized(once.collect()) == normalized(twice.collect())
