@@ -169,23 +169,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 def _links(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """For each class and bucket, the number of links found there and a class that it is connected to."""
-    keys = classes.select("digest", "id", "print", "keys", F.posexplode("keys").alias("tree", "key"))
-    sizes = stored(keys.groupBy("tree", "key").count().where("count > 1"), "buckets")
+    keys = classes.select("digest", F.posexplode("keys").alias("tree", "key"))
+    buckets = keys.groupBy("tree", "key").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.bit_xor(F.xxhash64("digest")).alias("a"),
+        F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("b"),
+    )
+    # Near copies share buckets in most trees; a bucket with the members of an earlier one adds nothing.
+    first = buckets.where("count > 1").groupBy("count", "a", "b").agg(F.min(F.struct("tree", "key")).alias("first"))
+    sizes = stored(first.select("first.*", "count"), "buckets")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     members = keys.join(sizes, ["tree", "key"]).withColumn("block", F.pmod(F.xxhash64("digest"), blocks).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    paired = members.select("*", other.alias("other")).select(
-        "id",
-        "print",
-        "digest",
-        "keys",
-        F.struct(
-            "tree", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block"
-        ).alias("place"),
-    )
-    places = paired.groupBy("id", "print", "digest").agg(
-        F.first("keys").alias("keys"), F.collect_list("place").alias("places")
-    )
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    places = paired.groupBy("digest").agg(F.collect_list(F.struct("tree", "key", low, high, "block")).alias("places"))
+    places = classes.join(stored(places, "class-places"), "digest")
     wanted = texts.join(stored(places, "places"), ["id", "print"]).select("digest", "keys", "places", "text")
 
     def make():
