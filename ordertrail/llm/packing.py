@@ -27,8 +27,10 @@ CAPACITY = 4096
 GRAIN = 16
 END_ID = 2
 
-#: Distinct words whose ids a worker remembers.
+#: Distinct words whose ids a worker remembers, as written and without signs at their end.
 REMEMBERED_WORDS = 500_000
+#: Signs that the tokenizer parts from the letters before them.
+SIGNS = ".,!?;:*$%&#|"
 
 
 class Block(NamedTuple):
@@ -125,11 +127,40 @@ def plan_blocks(histogram: dict[int, int], room: int) -> list[Block]:
     return sorted(blocks)
 
 
+class WordEncoder(dict):
+    """The ids of words, as bytes, by word; new words are encoded when asked for."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._parts = Tokenizer.from_str(tokenizer_json), {}
+
+    def _encoded(self, part: str) -> bytes:
+        ids = self._parts.get(part)
+        if ids is None:
+            if len(self._parts) >= REMEMBERED_WORDS:
+                self._parts.clear()
+            ids = np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            self._parts[part] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(SIGNS)
+        if letters.isalpha():
+            end = word[len(letters) :]
+            ids = self._encoded(letters.lower() if letters.isascii() else letters)
+            ids += self._encoded(end) if end else b""
+        else:
+            ids = self._encoded(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of the words seen so far, shared by the tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer_json), {}
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that the tasks of a Python worker share."""
+    return WordEncoder(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> DataFrame:
@@ -145,25 +176,20 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        tokenizer, known = _encoder(shared.value)
+        encoder = _encoder(shared.value)
         end = np.array([END_ID], dtype="<u4").tobytes()
 
         def cut(columns: dict[str, list]) -> dict[str, list]:
             out: dict[str, list] = {k: [] for k in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
             for doc_id, text in zip(columns["doc_id"], columns["text"], strict=True):
                 parts = (text or "").replace("\n", " ").split(" ")
-                new = [w for w in set(parts) if w not in known]
-                for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, parts)) + end
+                ids = b"".join(map(encoder.__getitem__, parts)) + end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
                     row = (doc_id, start, len(piece) // 4, crc32(piece), total)
                     for values, value in zip(out.values(), row, strict=True):
                         values.append(value)
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
             return out
 
         return cut
