@@ -72,37 +72,14 @@ def export_size(lines: DataFrame) -> DataFrame:
     ).withColumn("is_empty", F.col("lines") == 0)
 
 
-def approx_unique_orders(lines: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct orders per channel and seller, exact for small groups.
-
-    For very large exports: a HyperLogLog++ sketch has a fixed size per
-    group, so large groups need no aggregation level keyed by order id. A
-    sketch is least reliable for small groups, where one register
-    collision is already a large relative error, so groups estimated below
-    ``exact_below`` orders are counted exactly from their own lines (at
-    most about ``exact_below`` orders each). The small-group filter joins
-    with null-safe equality, so no filter is inferred into the export's
-    plan and both branches reuse the same exchanges. ``items_count`` is
-    always exact.
+def approx_unique_orders(lines: DataFrame) -> DataFrame:
+    """Estimated distinct orders per channel and seller.
+
+    For very large exports: a sketch has a fixed size per group, so no
+    aggregation level is keyed by order id. ``items_count`` is exact.
     """
-    estimated = lines.groupBy(*SUMMARY_KEYS).agg(
+    sketch = F.hll_sketch_agg("order_id", F.lit(16))
+    return lines.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("items_count"),
-        F.approx_count_distinct("order_id", rsd).alias("estimate"),
-    )
-    small = estimated.where(F.col("estimate") < exact_below).select(
-        *[F.col(k).alias(f"_small_{k}") for k in SUMMARY_KEYS]
-    )
-    same_group = [F.col(k).eqNullSafe(F.col(f"_small_{k}")) for k in SUMMARY_KEYS]
-    condition = same_group[0]
-    for c in same_group[1:]:
-        condition = condition & c
-    exact = (
-        lines.join(small, condition, "left_semi")
-        .groupBy(*SUMMARY_KEYS)
-        .agg(F.count_distinct("order_id").alias("exact"))
-    )
-    return estimated.join(exact, list(SUMMARY_KEYS), "left").select(
-        *SUMMARY_KEYS,
-        "items_count",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_orders"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_orders"),
     )

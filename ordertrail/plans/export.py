@@ -11,22 +11,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.functions.exprs import trailing_cutoff
 from ordertrail.operators import aggregates, checks, dedup, funnel, lines
 from ordertrail.operators.ordering import with_position
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
+from ordertrail.sources.sinks import write_table
 from ordertrail.sources.tables import read_order_tables, read_table
 
 DateLike = dt.date | str | None
 
 
 def _recent(spark: SparkSession, folder: str, as_of: DateLike, days: int) -> DataFrame:
+    trailing_cutoff(as_of, days)
     return dedup.trailing_window(read_table(spark, folder, "order_records"), as_of, days)
 
 
 def export_lines(
     spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
 ) -> DataFrame:
-    """The order-line export for one period (unsorted)."""
+    """The order-line export for one period (unsorted); a bad period is rejected before any table is opened."""
+    trailing_cutoff(as_of, days)
     t = read_order_tables(spark, folder)
     return lines.order_lines(t.records, t.items, t.sellers, as_of, days)
 
@@ -60,10 +64,21 @@ def superseded_order_records(
 
 
 def order_lines_export(
-    spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
+    spark: SparkSession,
+    folder: str,
+    as_of: DateLike = PERIOD_END,
+    days: int = PERIOD_DAYS,
+    out: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The export: best recent record per key, joined to its lines and seller, with margin."""
-    return export_lines(spark, folder, as_of, days)
+    """The export: best recent record per key, joined to its lines and seller, with margin.
+
+    With ``out``, the lines are also written there in order, as Parquet or CSV.
+    """
+    found = export_lines(spark, folder, as_of, days)
+    if out:
+        write_table(lines.sort_lines(found), out, fmt)
+    return found
 
 
 def undeduplicated_order_lines(

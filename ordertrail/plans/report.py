@@ -25,11 +25,6 @@ from ordertrail.sources.tables import OrderTables, read_order_tables
 REPORT_TABLES = ["order_lines", "summary", "channel_margin", "funnel", "check_counts", "check_rows"]
 
 
-def sort_lines(df: DataFrame) -> DataFrame:
-    """Report order of the export: newest date first, then key and article."""
-    return df.orderBy(F.desc("date"), "external_id", "sku", "order_id", "qty", "revenue", "cost")
-
-
 def channel_margin_from_summary(summary: DataFrame) -> DataFrame:
     """Channel margins as the summary's margins summed per channel.
 
@@ -64,11 +59,11 @@ def write_report(spark: SparkSession, export: DataFrame, out: str, fmt: str = "p
     """
     paths = {name: f"{out.rstrip('/')}/{name}" for name in REPORT_TABLES}
     if fmt == "parquet":
-        write_table(sort_lines(export), paths["order_lines"], fmt)
+        write_table(lines.sort_lines(export), paths["order_lines"], fmt)
         reused = spark.read.schema(ORDER_LINES).parquet(paths["order_lines"])
     else:
         reused = export.checkpoint()
-        write_table(sort_lines(reused), paths["order_lines"], fmt)
+        write_table(lines.sort_lines(reused), paths["order_lines"], fmt)
     tables = report_tables(reused)
     summary = aggregates.sales_summary(reused)
     if fmt == "parquet":

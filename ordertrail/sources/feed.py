@@ -68,9 +68,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _EACH_FIELD = rf",({_FIELD})"
 
 _PATTERNS = {
-    "int": r"^-?[0-9]+$",
-    "money": r"^-?[0-9]+(\.[0-9]{1,2})?$",
-    "ts": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "int": r"^-?[0-9]+\z",
+    "money": r"^-?[0-9]+(\.[0-9]{1,2})?\z",
+    "ts": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 _TYPES = {"int": "bigint", "money": MONEY, "ts": "timestamp_ntz"}
 
@@ -141,8 +141,15 @@ def prepared(feed: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names and whether they are the expected set."""
-    head = lines.where(F.col("line_no") == 1).withColumn("header", split_fields(F.col("text")))
+    """One row per file: its header names and whether they are the expected set.
+
+    A file without a first line, with an empty one, or with a stray quote in
+    it has no valid header.
+    """
+    first = F.when(F.col("line_no") == 1, F.struct("text", "line"))
+    head = lines.groupBy("batch_id", "file_name").agg(F.max(first).alias("first")).select("*", "first.*")
+    raw = raw_fields(F.coalesce("text", F.lit("")))
+    head = head.withColumn("header", unquoted(raw)).withColumn("whole", well_formed(F.col("text"), raw))
     expected = F.when(
         F.col("file_name") == ORDERS_FILE, F.array(*[F.lit(c) for c, _, _ in LAYOUTS[ORDERS_FILE]])
     ).otherwise(F.array(*[F.lit(c) for c, _, _ in LAYOUTS[ITEMS_FILE]]))
@@ -150,7 +157,7 @@ def headers(lines: DataFrame) -> DataFrame:
         "batch_id",
         "file_name",
         "header",
-        (F.array_sort("header") == F.array_sort(expected)).alias("header_ok"),
+        (F.coalesce("whole", F.lit(False)) & (F.array_sort("header") == F.array_sort(expected))).alias("header_ok"),
         F.col("line").alias("header_line"),
     )
 

@@ -35,9 +35,8 @@ def write_keyed(df: DataFrame, path: str, key: str, buckets: int, mode: str = "o
 
 def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a keyed table without its bucket column."""
-    reader = spark.read
-    df = reader.parquet(path)
-    df = df.drop(BUCKET)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path).drop(BUCKET)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return df

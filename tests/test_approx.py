@@ -16,13 +16,3 @@ def test_estimates_within_five_percent(spark, request, tables):
     for key, (n, items) in exact.items():
         assert abs(got[key][0] - n) <= 0.05 * n
         assert got[key][1] == items
-
-
-def test_sketch_alone_is_close_on_large_groups(spark, data_root):
-    lines = export.export_lines(spark, f"{data_root}/sf0.01")
-    exact = {(r.channel, r.seller): r.unique_orders for r in aggregates.sales_summary(lines).collect()}
-    sketch = aggregates.approx_unique_orders(lines, exact_below=1).collect()
-    got = {(r.channel, r.seller): r.approx_orders for r in sketch}
-    large = {k: n for k, n in exact.items() if n >= 500}
-    assert large
-    assert all(abs(got[k] - n) <= 0.05 * n for k, n in large.items())
