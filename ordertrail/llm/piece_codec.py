@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from math import inf
 
@@ -92,8 +93,8 @@ class PieceCodec:
             known.clear()
         return ids
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self._text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+    def decode(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self._text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -130,7 +131,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         codec = _codec(shared.value)
 
         def decode(columns: dict[str, list]) -> dict[str, list]:
-            return {**columns, "text": [codec.decode(np.array(i or [], dtype=np.int32)) for i in columns["ids"]]}
+            return {**columns, "text": [codec.decode(i or []) for i in columns["ids"]]}
 
         return decode
 
