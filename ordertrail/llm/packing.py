@@ -27,6 +27,9 @@ CAPACITY = 4096
 GRAIN = 16
 END_ID = 2
 
+#: Steps after which the search for better patterns ends.
+MOST_STEPS = 2000
+
 #: Distinct words whose ids a worker remembers, as written and without signs at their end.
 REMEMBERED_WORDS = 500_000
 #: Signs that the tokenizer parts from the letters before them.
@@ -62,32 +65,49 @@ def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[floa
     return float(best[room]), pattern
 
 
+def filling_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> np.ndarray:
+    """One pattern (column) for each size, filled with the largest sizes that are left.
+
+    Each pattern is used until one of its sizes runs out, and later patterns
+    do without that size; so the patterns are linearly independent.
+    """
+    left, open_sizes = counts.astype(float), np.ones(len(sizes), dtype=bool)
+    patterns = np.zeros((len(sizes), len(sizes)), dtype=np.int64)
+    for _ in sizes:
+        free, pattern = room, np.zeros(len(sizes), dtype=np.int64)
+        for item in np.flatnonzero(open_sizes)[::-1]:
+            pattern[item], free = divmod(free, sizes[item])
+        used = np.flatnonzero(pattern)
+        out = used[np.argmin(left[used] / pattern[used])]
+        left = np.maximum(left - left[out] / pattern[out] * pattern, 0)
+        open_sizes[out] = False
+        patterns[:, out] = pattern
+    return patterns
+
+
 def cut_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, gap: float = 0.001) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and how often to use each, to place ``counts`` items of ``sizes`` in the fewest bins.
 
-    The linear program starts from patterns of equal items. Each step prices
-    a new pattern with the current duals and lets it replace another (the
-    revised simplex method), until the solution is within ``gap`` of the
-    lower bound that the prices imply. Uses may be fractions.
+    The linear program starts from ``filling_patterns``. Each step prices a
+    new pattern with the current duals and lets it replace another (the
+    revised simplex method), until the solution is within ``gap`` of the best
+    lower bound that the prices implied. Uses may be fractions. Every step's
+    solution places all items, so that ``MOST_STEPS`` can only cost padding.
     """
-    inverse = np.diag(1.0 / (room // sizes))
-    patterns = np.diag(room // sizes)
-    uses = inverse @ counts
-    while True:
-        duals = inverse.sum(axis=0)
+    patterns = filling_patterns(sizes, counts, room)
+    bound = counts @ sizes / room
+    for _ in range(MOST_STEPS):
+        inverse = np.linalg.inv(patterns)
+        uses = np.maximum(inverse @ counts, 0)
+        duals = np.maximum(inverse.sum(axis=0), 0)
         value, pattern = best_pattern(duals, sizes, room)
-        if value <= 1 + gap:
-            return patterns, uses
+        bound = max(bound, duals @ counts / value)
+        if value <= 1 + gap or uses.sum() <= (1 + gap) * bound:
+            break
         column = inverse @ pattern
         rows = np.flatnonzero(column > 1e-9)
-        leaving = rows[np.argmin(uses[rows] / column[rows])]
-        step = uses[leaving] / column[leaving]
-        uses = np.maximum(uses - step * column, 0)
-        uses[leaving] = step
-        pivot = inverse[leaving] / column[leaving]
-        inverse -= np.outer(column, pivot)
-        inverse[leaving] = pivot
-        patterns[:, leaving] = pattern
+        patterns[:, rows[np.argmin(uses[rows] / column[rows])]] = pattern
+    return patterns, np.maximum(np.linalg.inv(patterns) @ counts, 0)
 
 
 def plan_blocks(histogram: dict[int, int], room: int) -> list[Block]:
