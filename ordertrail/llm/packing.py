@@ -28,7 +28,7 @@ GRAIN = 16
 END_ID = 2
 
 #: Steps after which the search for better patterns ends.
-MOST_STEPS = 2000
+MOST_STEPS = 200
 
 #: Distinct words whose ids a worker remembers, as written and without signs at their end.
 REMEMBERED_WORDS = 500_000
