@@ -28,7 +28,7 @@ GRAIN = 16
 END_ID = 2
 
 #: Steps after which the search for better patterns ends.
-MOST_STEPS = 200
+MOST_STEPS = 2000
 
 #: Distinct words whose ids a worker remembers, as written and without signs at their end.
 REMEMBERED_WORDS = 500_000
@@ -218,6 +218,23 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY)
     return map_batches(docs.select("doc_id", "text"), make, schema)
 
 
+def planned(sized: DataFrame, room: int) -> pd.DataFrame:
+    """The blocks of ``plan_blocks`` for the column ``size_class``, by first position.
+
+    The plan is made in a task, not on the driver: Spark gives its Python
+    workers one thread for linear algebra, while numpy's threads can block
+    forever in a process that has started a Java machine.
+    """
+
+    def plan(classes: pd.DataFrame) -> pd.DataFrame:
+        histogram = dict(zip(classes["size_class"].tolist(), classes["count"].tolist(), strict=True))
+        return pd.DataFrame(plan_blocks(histogram, room), columns=Block._fields)
+
+    histogram = sized.groupBy("size_class").count()
+    blocks = histogram.groupBy().applyInPandas(plan, "first bigint, sequence bigint, each bigint")
+    return blocks.toPandas().sort_values("first")
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN) -> DataFrame:
     """Assign pieces to sequences of at most ``capacity`` tokens.
 
@@ -227,9 +244,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN) -> Dat
     up to a multiple of ``grain`` for planning only.
     """
     sized = pieces.withColumn("size_class", F.ceil(F.col("length") / grain).cast("int"))
-    histogram = {r["size_class"]: r["count"] for r in sized.groupBy("size_class").count().collect()}
-    blocks = plan_blocks(histogram, capacity // grain)
-    first, sequence, each = (np.array([b[k] for b in blocks], dtype=np.int64) for k in range(3))
+    blocks = planned(sized, capacity // grain)
+    first, sequence, each = (blocks[name].to_numpy(np.int64) for name in Block._fields)
 
     @F.pandas_udf("bigint")
     def assigned(position: pd.Series) -> pd.Series:
