@@ -215,30 +215,17 @@ def merge_feed_records(spark: SparkSession, folder: str, out: str | None = None)
     return read_keyed(spark, f"{work}/order_records").select(*RECORD_COLUMNS)
 
 
-def write_items_with_feed(items: DataFrame, loaded: DataFrame, path: str, base: bool = True) -> None:
-    """Line table partitioned by delivery; a reloaded delivery replaces its own partition."""
-    writer_rows = loaded.select("batch_id", *ITEM_COLUMNS)
-    if base:
-        writer_rows = items.select(F.lit(None).cast("bigint").alias("batch_id"), *ITEM_COLUMNS).unionByName(
-            writer_rows
-        )
-    (
-        writer_rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def merge_feed_items(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load the feed, then add accepted lines, tagged by delivery, to a copy of the line table."""
-    work = out or run_dir(spark, "merge-items")
-    store = f"{work}/deliveries"
+    """Load the feed, then add accepted lines, tagged by delivery, to the line table.
+
+    The lines stay in the delivery store, which replaces each delivery as a
+    unit: a reload never doubles lines, and a delivery that is rejected on
+    reload takes its earlier lines away.
+    """
+    store = f"{out or run_dir(spark, 'merge-items')}/deliveries"
     load_deliveries(spark, feed_lines(spark, folder), store)
-    write_items_with_feed(read_table(spark, folder, "order_items"), loaded_items(spark, store), f"{work}/order_items")
-    return spark.read.parquet(f"{work}/order_items").select(
-        F.col("batch_id").cast("bigint"), *ITEM_COLUMNS
-    )
+    base = read_table(spark, folder, "order_items").select(F.lit(None).cast("bigint").alias("batch_id"), *ITEM_COLUMNS)
+    return base.unionByName(loaded_items(spark, store).select("batch_id", *ITEM_COLUMNS))
 
 
 def feed_sales_report(

@@ -91,3 +91,24 @@ def test_merging_again_changes_nothing(spark, small, tmp_path):
     once = feed_jobs.merge_records(read_table(spark, small, "order_records"), loaded)
     twice = feed_jobs.merge_records(once, loaded)
     assert normalized(once.collect()) == normalized(twice.collect())
+
+
+def test_rejected_reload_takes_its_lines_away(spark, tmp_path):
+    # Deliveries made up for the test; the second version of delivery 7 has a line with a field too few.
+    heads = {"orders.csv": ",".join(RECORD_COLUMNS), "order_items.csv": ",".join(ITEM_COLUMNS)}
+    order = "1,K1,2025-11-01T00:00:00,web,1,paid,2025-11-01T00:00:00,"
+
+    def folder(name, item):
+        path = tmp_path / name
+        texts = [("orders.csv", [heads["orders.csv"], order]), ("order_items.csv", [heads["order_items.csv"], item])]
+        rows = [(7, f, n, line) for f, lines in texts for n, line in enumerate(lines, 1)]
+        feed = spark.createDataFrame(rows, "batch_id bigint, file_name string, line_no bigint, line string")
+        feed.write.parquet(str(path / "feed_lines.parquet"))
+        items = spark.sql("SELECT 5L order_id, 'A' sku, 1L qty, 2.00BD revenue, 1.00BD cost")
+        items.write.parquet(str(path / "order_items.parquet"))
+        return str(path)
+
+    out = str(tmp_path / "merged")
+    for name, item, batches in [("good", "1,B,1,3.00,2.00", {None, 7}), ("bad", "1,B,1,3.00", {None})]:
+        merged = feed_jobs.merge_feed_items(spark, folder(name, item), out).collect()
+        assert {r["batch_id"] for r in merged} == batches and len(merged) == len(batches)
