@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.exprs import UNKNOWN_SELLER
+from ordertrail.operators.keys import checkpointed
 from ordertrail.schemas import LINE_COLUMNS
 
 KEY = "external_id"
@@ -67,8 +68,7 @@ def check_counts(lines: DataFrame) -> DataFrame:
 def flag_repeated_keys(lines: DataFrame) -> DataFrame:
     """Add ``repeated_key``: the line's business key has two or more order ids.
 
-    The per-key table is joined back on the key; adaptive execution splits
-    the partition of a hot key on the line side.
+    Meant for deduplicated lines, where a key has the lines of one order.
     """
     flags = repeated_key_stats(lines).where("repeated").select(KEY, F.lit(True).alias("repeated_key"))
     return lines.join(flags, KEY, "left").withColumn(
@@ -77,8 +77,11 @@ def flag_repeated_keys(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_key_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a business key that appears with more than one order id."""
-    flags = repeated_key_stats(lines).where("repeated").select(KEY)
+    """Every line of a business key that appears with more than one order id.
+
+    Adaptive execution splits the partition of a hot key on the line side.
+    """
+    flags = checkpointed(repeated_key_stats(lines).where("repeated").select(KEY))
     return lines.join(flags, KEY, "left_semi").select(*LINE_COLUMNS)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.session import shared_dir
+
 KEY = "external_id"
 
 
@@ -26,14 +28,24 @@ def key_repeats(records: DataFrame) -> DataFrame:
     )
 
 
+def checkpointed(per_key: DataFrame) -> DataFrame:
+    """A per-key table, cut from its lineage before rows are joined back to it.
+
+    Joined directly, the table would reuse the shuffle of its own aggregate,
+    and adaptive execution only splits the partition of a hot key when both
+    sides of the join are shuffled for it.
+    """
+    shared_dir(per_key.sparkSession)
+    return per_key.checkpoint()
+
+
 def repeated_key_records(records: DataFrame) -> DataFrame:
     """Every record of a repeated key, first occurrence included, with the key's count.
 
-    The per-key counts are joined back on the key. Only repeated keys are
-    joined, and adaptive execution splits an oversized key partition on the
-    record side.
+    Only the counts of repeated keys are joined back, and adaptive execution
+    splits an oversized key partition on the record side.
     """
-    counts = key_repeats(records).select(KEY, "records")
+    counts = checkpointed(key_repeats(records).select(KEY, "records"))
     return records.join(counts, KEY, "inner").select(
         "id", KEY, "date", "status", "updated_at", "delivered_at", "records"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators import dedup, lines
+from ordertrail.operators.keys import checkpointed
 from ordertrail.plans.export import export_lines
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.sources.tables import read_table
@@ -45,9 +46,8 @@ def seller_resend_share(
     """
     records = read_table(spark, folder, "order_records")
     recent = dedup.trailing_window(records, as_of, days)
-    winners = dedup.best_records(recent, columns=["external_id", "id"]).select(
-        "external_id", F.col("id").alias("winner_id")
-    )
+    best = dedup.best_records(recent, columns=["external_id", "id"])
+    winners = checkpointed(best.select("external_id", F.col("id").alias("winner_id")))
     judged = recent.join(winners, "external_id", "inner").withColumn("lost", F.col("id") != F.col("winner_id"))
     named = lines.attach_seller(judged, read_table(spark, folder, "sellers"))
     per_seller = named.groupBy("seller").agg(

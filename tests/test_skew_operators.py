@@ -2,8 +2,10 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from ordertrail.operators import dedup
+from ordertrail.operators.keys import repeated_key_records
 from ordertrail.operators.ordering import with_position
 from ordertrail.schemas import ORDER_RECORDS
 
@@ -56,3 +58,28 @@ def test_with_position_is_a_gap_free_total_order(spark):
     got = sorted(((r.position, r.a, r.b, r.c) for r in out))
     assert [g[0] for g in got] == list(range(1, 5001))
     assert [g[1:] for g in got] == ordered
+
+
+def test_joins_back_to_keys_split_a_hot_key(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    rows = made_up_records(n_hot=20_000, n_keys=8_000)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        records = spark.createDataFrame(rows, ORDER_RECORDS).repartition(8)
+        found = repeated_key_records(records)
+        repeated = {k for k, n in Counter(r[1] for r in rows).items() if n > 1}
+        assert sorted(r["id"] for r in found.collect()) == sorted(r[0] for r in rows if r[1] in repeated)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
