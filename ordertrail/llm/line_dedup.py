@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm.corpus import NO_ID, let, read_documents, stored
+from ordertrail.llm.corpus import NO_ID, SPACES, let, read_documents, stored
 
 #: A line break before a line with a word; so blank lines stay with the line before them.
 BREAK = "\\n(?=[^\\n]*\\S)"
+
+#: Repeated runs go from this many lines on, shorter ones if they hold this many words.
 MIN_LINES = 3
+MIN_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -25,27 +28,52 @@ def _identified(docs: DataFrame) -> DataFrame:
     )
 
 
-def _windows(lines: Column, size: int) -> Column:
-    """Windows of ``size`` lines: ``at`` (the first line), ``fingerprint`` (the smallest line hash) and ``digest``."""
+def _measured(line: Column) -> Column:
+    """The ``hash`` of a line without white space at its ends, and its number of ``words``."""
+
+    def of(trimmed: Column) -> Column:
+        words = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACES)))
+        return F.struct(F.xxhash64(trimmed).alias("hash"), words.alias("words"))
+
+    return let(F.btrim(line, F.lit(" \t\n\x0b\f\r")), of)
+
+
+def _windows(lines: Column, min_lines: int, min_words: int) -> Column:
+    """Windows of ``min_lines`` lines, and of fewer lines with ``min_words`` words.
+
+    Each has ``at`` (the first line), ``size`` (in lines), ``fingerprint`` (the
+    smallest line hash) and ``digest``. A window is left out if both windows
+    of one line less in it have enough words: they repeat wherever it does.
+    """
+
+    def of(measured: Column) -> Column:
+        def enough(i: Column, size: int) -> Column:
+            return sum((F.get(measured, i + k)["words"] for k in range(size)), F.lit(0)) >= min_words
 
-    def of(hashes: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(hashes)), lambda i: i <= F.size(hashes) - size)
+        def windows(size: int) -> Column:
+            def wanted(i: Column) -> Column:
+                fits = i <= F.size(measured) - size
+                long = fits if size == min_lines else fits & enough(i, size)
+                return long & ~(enough(i, size - 1) & enough(i + 1, size - 1)) if size > 1 else long
 
-        def window(i: Column) -> Column:
-            parts = [F.get(hashes, i + k) for k in range(size)]
-            return F.struct(
-                i.alias("at"),
-                (F.least(*parts) if size > 1 else parts[0]).alias("fingerprint"),
-                F.xxhash64(*parts).alias("digest"),
-            )
+            def window(i: Column) -> Column:
+                parts = [F.get(measured, i + k)["hash"] for k in range(size)]
+                return F.struct(
+                    i.alias("at"),
+                    F.lit(size).alias("size"),
+                    (F.least(*parts) if size > 1 else parts[0]).alias("fingerprint"),
+                    F.xxhash64(*parts).alias("digest"),
+                )
 
-        return F.transform(starts, window)
+            return F.transform(F.filter(F.sequence(F.lit(0), F.size(measured)), wanted), window)
 
-    return let(F.transform(lines, lambda line: F.xxhash64(F.regexp_replace(line, "^\\s+|\\s+$", ""))), of)
+        return F.concat(*[windows(size) for size in range(1, min_lines + 1)])
 
+    return let(F.transform(lines, _measured), of)
 
-def repeated_windows(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Windows of ``min_lines`` lines that repeat an earlier one: ``id``, ``print`` and ``at``.
+
+def repeated_windows(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Windows of lines that repeat an earlier one: ``id``, ``print``, ``at`` and ``size``.
 
     The smallest line hash of a window is its fingerprint. Equal windows have
     equal fingerprints, so that windows whose fingerprint is found once can
@@ -54,7 +82,7 @@ def repeated_windows(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """
     rows = (
         _identified(docs)
-        .select("id", "print", F.inline(_windows(_lines(F.col("document.text")), min_lines)))
+        .select("id", "print", F.inline(_windows(_lines(F.col("document.text")), min_lines, min_words)))
         .withColumn("place", F.struct("id", "print", "at"))
     )
     rows = stored(rows, "line-windows")
@@ -63,45 +91,42 @@ def repeated_windows(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     near = rows.join(stored(fingerprints, "line-fingerprints"), "fingerprint", "left_semi")
     firsts = near.groupBy("digest").agg(*ends).where("first < last").select("digest", "first")
     same = (F.col("id") == F.col("first.id")) & (F.col("print") == F.col("first.print"))
-    later = F.when(same, F.col("at") >= F.col("first.at") + min_lines).otherwise(F.col("id") > F.col("first.id"))
-    return rows.join(stored(firsts, "line-firsts"), "digest").where(later).select("id", "print", "at")
-
-
-def _kept(lines: Column, starts: Column, size: int) -> Column:
-    """The lines outside the windows that begin at ``starts`` (in order)."""
-    begins = F.concat(F.array(F.lit(-size)), starts)
-    return F.flatten(
-        F.transform(
-            begins,
-            lambda s, k: F.slice(
-                lines, s + size + 1, F.greatest(F.lit(0), F.coalesce(F.get(begins, k + 1), F.size(lines)) - s - size)
-            ),
-        )
-    )
+    later = F.when(same, F.col("at") >= F.col("first.at") + F.col("size")).otherwise(F.col("id") > F.col("first.id"))
+    return rows.join(stored(firsts, "line-firsts"), "digest").where(later).select("id", "print", "at", "size")
+
+
+def _kept(lines: Column, gone: Column) -> Column:
+    """The lines that are not at the places ``gone`` (in order)."""
+
+    def between(ends: Column) -> Column:
+        def after(end: Column, k: Column) -> Column:
+            return F.slice(lines, end + 2, F.coalesce(F.get(ends, k + 1), F.size(lines)) - end - 1)
+
+        return F.flatten(F.transform(ends, after))
+
+    return let(F.concat(F.array(F.lit(-1)), gone), between)
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without the runs of lines that were there before.
 
-    A line goes if it lies in ``min_lines`` consecutive lines that are equal,
-    up to white space at their ends, to lines of a document with a smaller
-    ``doc_id``, or to earlier lines of the same document that they do not
-    overlap. Runs are judged on the input, not on what is left. Blank lines
-    belong to the line before them.
+    A line goes if it lies in ``min_lines`` consecutive lines, or in fewer with
+    ``min_words`` words together, that are equal, up to white space at their
+    ends, to lines of a document with a smaller ``doc_id``, or to earlier lines
+    of the same document that they do not overlap. Runs are judged on the
+    input, not on what is left. Blank lines belong to the line before them.
 
     Returns the input's columns and rows, with the shortened text, plus
     ``n_lines`` and ``n_removed``. A missing text stays missing; a missing
     ``doc_id`` counts as the smallest one.
     """
-    found = repeated_windows(docs, min_lines).distinct()
-    starts = found.groupBy("id", "print").agg(F.sort_array(F.collect_list("at")).alias("starts"))
-    joined = _identified(docs).join(starts, ["id", "print"], "left")
-    none = F.array().cast("array<int>")
+    found = repeated_windows(docs, min_lines, min_words).distinct()
+    places = F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("size") - 1)))
+    gone = found.groupBy("id", "print").agg(F.sort_array(F.array_distinct(places)).alias("gone"))
+    joined = _identified(docs).join(gone, ["id", "print"], "left")
 
     def outcome(lines: Column) -> Column:
-        kept = F.when(F.col("starts").isNull(), lines).otherwise(
-            let(F.coalesce(F.col("starts"), none), lambda s: _kept(lines, s, min_lines))
-        )
+        kept = F.when(F.col("gone").isNull(), lines).otherwise(_kept(lines, F.col("gone")))
         return F.struct(F.size(lines).alias("n"), kept.alias("kept"))
 
     result = joined.select("document", let(_lines(F.col("document.text")), outcome).alias("outcome"))

@@ -88,6 +88,22 @@ def test_repeated_lines(spark):
     }
 
 
+def test_long_repeated_lines(spark):
+    long, first, second = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("l", 60), ("f", 20), ("s", 30)))
+    texts = [f"a\n{long}\nb\n{first}\n{second}\nc", f"x\n {long} \ny\n{first}\nz", f"{first}\n{second}", f"{long}\nb\nq\n{long}"]
+    texts += [f"{second}\n{first}", f"new\n{long}\nnew\nnew"]
+    docs = spark.createDataFrame([(i, t, 7, "extra") for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_lines(docs).collect()}
+    assert got == {
+        0: (texts[0], 0),
+        1: (f"x\ny\n{first}\nz", 1),
+        2: ("", 2),
+        3: ("q", 3),
+        4: (texts[4], 0),
+        5: ("new\nnew\nnew", 1),
+    }
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], SCHEMA)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
