@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from math import log2
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 
-#: The least entropy, in bits a character, of a suspicious window by the characters of the string.
+#: The least entropy, in bits a character, of a suspicious window by its characters.
+#: One random window in a hundred has less. One letter case with signs is mostly words
+#: in addresses, which are as mixed as random characters; so that limit is higher.
 LEAST_BITS = (
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[A-Za-z0-9]+"), 3.7),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[0-9a-fA-F]+"), 2.9),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.4),
+    (re.compile(r"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.64),
 )
 
 #: Harmless strings: without a digit, without a letter, words joined by signs, UUIDs, and placeholders.
@@ -38,45 +42,53 @@ ALLOWED = re.compile(
 _TERM = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
-def random_spans(string: str) -> list[tuple[int, int]]:
-    """Parts of a string whose windows have the entropy of random characters.
+def looks_random(string: str) -> bool:
+    """Whether some window of a string has the entropy of random characters and isn't harmless.
 
     The window moves by one character; the counts of the character that
     enters and of the one that leaves change the entropy in constant time.
     """
-    least = next(bits for characters, bits in LEAST_BITS if characters.fullmatch(string))
     counts = Counter(string[:WINDOW])
     total = sum(_TERM[n] for n in counts.values())
-    found: list[tuple[int, int]] = []
+    lowest = min(bits for _, bits in LEAST_BITS)
     for start in range(len(string) - WINDOW + 1):
         if start:
             for character, step in ((string[start - 1], -1), (string[start + WINDOW - 1], 1)):
                 n = counts[character]
                 counts[character] = n + step
                 total += _TERM[n + step] - _TERM[n]
-        if log2(WINDOW) - total / WINDOW >= least:
-            if found and start <= found[-1][1]:
-                found[-1] = (found[-1][0], start + WINDOW)
-            else:
-                found.append((start, start + WINDOW))
-    return found
+        entropy = log2(WINDOW) - total / WINDOW
+        if entropy >= lowest:
+            window = string[start : start + WINDOW]
+            least = next(bits for characters, bits in LEAST_BITS if characters.fullmatch(window))
+            if entropy >= least and not ALLOWED.fullmatch(window):
+                return True
+    return False
+
+
+def _outside(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a range that none of the spans (in order) covers."""
+    for a, b in spans:
+        if start < b and a < end:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """Secrets of a text as (kind, start, end) by start, then kind.
 
-    Spans of kind ``entropy`` are given only where no known form is.
+    Spans of kind ``entropy`` are whole strings, up to where a known form is.
     """
     spans = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted((start, end) for _, start, end in spans)
     for m in CANDIDATE.finditer(text):
         if not ALLOWED.fullmatch(m[0]):
-            for start, end in random_spans(m[0]):
-                start, end = start + m.start(), end + m.start()
-                if not any(a < end and start < b for _, a, b in known):
-                    spans.append(("entropy", start, end))
+            spans += [("entropy", a, b) for a, b in _outside(*m.span(), known) if looks_random(text[a:b])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
