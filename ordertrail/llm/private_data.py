@@ -15,8 +15,13 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 CARD = r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+#: A country code and 6 digits or more, grouped in any way.
+INTERNATIONAL = r"(?<![0-9])\+[1-9](?:\)?[ \x{A0}\x{202F}./-]?\(?[0-9]){8,14}(?![0-9])"
 NAME = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
-ENTITY = "|".join([EMAIL, IP, CARD, PHONE, NAME])
+ENTITY = "|".join([EMAIL, IP, CARD, PHONE, INTERNATIONAL, NAME])
+
+#: What isn't part of a national number: the country code, a zero that is only dialled at home, and separators.
+NOT_NATIONAL = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|\(0\)|[^0-9]"
 
 #: Made-up names by script and gender, then last names by script.
 FIRST_NAMES = {
@@ -46,11 +51,10 @@ def _kind(found: Column) -> Column:
 
 def _entity(found: Column, kind: Column) -> Column:
     """What mentions of one entity have in common: letters in lower case, or digits without a country code."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
     return (
         F.when(kind.isin("email", "name", "ip"), F.lower(found))
-        .when(kind == "phone", F.right(digits, F.lit(10)))
-        .otherwise(digits)
+        .when(kind == "phone", F.regexp_replace(found, NOT_NATIONAL, ""))
+        .otherwise(F.regexp_replace(found, "[^0-9]", ""))
     )
 
 
@@ -100,8 +104,7 @@ def _candidate(kind: Column, entity: Column, attempt: Column, key: str) -> Colum
             F.when(kind == "email", F.lower(address))
             .when(kind == "ip", F.concat_ws(".", *octets))
             .when(kind == "name", _person(entity, d, attempt))
-            .when(kind == "card", F.concat(digits, more))
-            .otherwise(F.concat(digits, F.left(more, F.lit(2))))
+            .otherwise(F.left(F.concat(digits, more), F.length(entity)))
         )
 
     return let(digest, made)
