@@ -26,11 +26,10 @@ BLOCK = 512
 
 
 def prefix_length(trees: int, depth: int, similarity: float, recall: float) -> int:
-    """How much of a signature must match for the forest to reach a recall.
+    """How many minhashes of a tree must match, ``depth`` at most, to reach a recall.
 
-    Starts from whole signatures of ``depth`` values and shortens the prefix
-    until a pair of the given similarity shares one in some tree with at least
-    the probability ``recall``.
+    It is the largest number at which a pair of the given similarity agrees in
+    some tree with at least the probability ``recall``.
     """
     for length in range(depth, 0, -1):
         if 1 - (1 - similarity**length) ** trees >= recall:
@@ -125,9 +124,9 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float, schema: pa.Sc
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The near duplicates of each document.
 
-    Texts with the same set of shingles are one class. A forest of sorted
-    prefix tries over minhash signatures proposes classes to compare: those
-    that share a prefix in some tree. Their shingles are then compared exactly.
+    Texts with the same set of shingles are one class. Each tree hashes a fixed
+    number of minhashes to one key, and classes with an equal key in some tree
+    are candidates. Their shingles are then compared exactly.
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest
     ``doc_id`` of its class), ``n_links`` (how many other classes have at least
