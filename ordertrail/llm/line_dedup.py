@@ -77,8 +77,8 @@ def repeated_windows(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int
 
     The smallest line hash of a window is its fingerprint. Equal windows have
     equal fingerprints, so that windows whose fingerprint is found once can
-    go before any window is compared. Around the others, matches extend in
-    both directions as far as the windows that hold the fingerprint are equal.
+    go before any window is compared. The others are compared by digest; a
+    longer run that repeats is found as the windows that it consists of.
     """
     rows = (
         _identified(docs)
