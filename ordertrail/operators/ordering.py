@@ -9,6 +9,9 @@ from ordertrail.session import shared_dir
 
 _LOW_BITS = (1 << 33) - 1
 
+#: Consecutive positions that one task sums up.
+BLOCK_ROWS = 100_000
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add the position of each row in a total order, counting from ``start``.
@@ -43,3 +46,21 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", st
     return numbered.select(
         (F.col("_offset") + F.col("_ordinal") + F.lit(start)).cast("bigint").alias(name), *df.columns
     )
+
+
+def with_running_sum(df: DataFrame, column: str, name: str, position: str = "position") -> DataFrame:
+    """Add the exact sum of ``column`` over all positions up to each row's own.
+
+    ``df`` has gap-free positions. An unpartitioned window would move all rows
+    into one task; here each block of positions is summed up on its own, and
+    the totals of the earlier blocks are added. The table of totals has one
+    row per ``BLOCK_ROWS`` rows.
+    """
+    block = F.floor((F.col(position) - 1) / BLOCK_ROWS).alias("_block")
+    blocked = df.select("*", block)
+    totals = blocked.groupBy("_block").agg(F.sum(column).alias("_total"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    sums = blocked.join(before, "_block").withColumn(name, F.col("_before") + F.sum(column).over(within))
+    return sums.select(*df.columns, name)

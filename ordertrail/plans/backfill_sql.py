@@ -106,3 +106,20 @@ SELECT request_id, CAST(step AS INTEGER) AS step, status, CAST(n AS BIGINT) AS o
        printf('%.1f', total_pct) || '%' AS total_conv_label
 FROM conv
 """
+
+REPORT_REQUEST_DIFF_SQL = f"""
+WITH pairs AS (
+  SELECT request_id, LAG(request_id) OVER (ORDER BY as_of, request_id) AS previous_id
+  FROM ({REQUESTS_SQL}) WHERE days >= 0),
+sides AS (
+  SELECT p.request_id, p.previous_id, r.channel, r.seller, 0 AS previous_margin, r.margin
+  FROM pairs p JOIN ({REPORT_BACKFILL_SQL}) r ON r.request_id = p.request_id
+  UNION ALL
+  SELECT p.request_id, p.previous_id, r.channel, r.seller, r.margin, 0
+  FROM pairs p JOIN ({REPORT_BACKFILL_SQL}) r ON r.request_id = p.previous_id)
+SELECT request_id, previous_id, channel, seller,
+       CAST(SUM(previous_margin) AS DECIMAL(28,2)) AS previous_margin, CAST(SUM(margin) AS DECIMAL(28,2)) AS margin,
+       CAST(SUM(margin) - SUM(previous_margin) AS DECIMAL(28,2)) AS margin_change
+FROM sides WHERE previous_id IS NOT NULL
+GROUP BY ALL HAVING SUM(margin) <> SUM(previous_margin)
+"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators import dedup, lines
 from ordertrail.operators.keys import checkpointed
+from ordertrail.operators.ordering import with_position, with_running_sum
+from ordertrail.operators.percentiles import percentiles
 from ordertrail.plans.export import export_lines
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.sources.tables import read_table
@@ -56,3 +58,51 @@ def seller_resend_share(
     return per_seller.select(
         "seller", "records", "superseded", (F.col("superseded") / F.col("records")).alias("superseded_share")
     )
+
+
+def delivery_times(
+    spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """How long orders take from placement to delivery, per channel and seller.
+
+    Counts the best recent records, with or without lines, and those with a
+    delivery time, whatever their status. The median and the 90th percentile
+    are exact, in hours; both are null for a group without deliveries.
+    """
+    recent = dedup.trailing_window(read_table(spark, folder, "order_records"), as_of, days)
+    best = dedup.best_records(recent, columns=["external_id", "id", "date", "channel", "seller_id", "delivered_at"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("delivered_at")) / F.lit(3_600_000_000)
+    named = lines.attach_seller(best, read_table(spark, folder, "sellers"))
+    orders = checkpointed(named.select("channel", "seller", hours.alias("hours")))
+    counts = orders.groupBy("channel", "seller").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count("hours").alias("delivered_count")
+    )
+    times = percentiles(orders, ["channel", "seller"], "hours", {"median_hours": 0.5, "p90_hours": 0.9})
+    return counts.join(times, ["channel", "seller"], "left").select(*counts.columns, "median_hours", "p90_hours")
+
+
+def article_sales(
+    spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Sales per article over the export, best seller first, with the running share of revenue.
+
+    Articles are told apart by their exact text. The running share is null
+    when all articles together have no revenue.
+    """
+    per_article = (
+        export_lines(spark, folder, as_of, days)
+        .groupBy("sku")
+        .agg(
+            F.sum("qty").alias("units"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+            F.sum("margin").cast("decimal(28,2)").alias("margin"),
+            F.count_distinct("order_id").alias("unique_orders"),
+        )
+    )
+    ranked = with_running_sum(with_position(per_article, [F.desc("revenue"), F.asc("sku")]), "revenue", "running_revenue")
+    total = ranked.agg(F.sum("revenue").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col("running_revenue").cast("double") / F.col("_total").cast("double"))
+    # The total is a single row.
+    return ranked.join(F.broadcast(total)).select(
+        "position", *per_article.columns, F.col("running_revenue").cast("decimal(28,2)"), share.alias("running_share")
+    )
