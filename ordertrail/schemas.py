@@ -64,6 +64,7 @@ TABLES = {
     "order_records": ORDER_RECORDS,
     "order_items": ORDER_ITEMS,
     "feed_lines": FEED_LINES,
+    "feed_redeliveries": FEED_LINES,
     "report_requests": REPORT_REQUESTS,
 }
 

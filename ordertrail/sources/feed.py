@@ -94,13 +94,12 @@ def raw_fields(text: Column) -> Column:
 
 def unquoted(raw: Column) -> Column:
     """Fields without their enclosing quotes, inner doubled quotes undone."""
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    return F.transform(raw, unquoted_field)
+
+
+def unquoted_field(f: Column) -> Column:
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"'), inner).otherwise(f)
 
 
 def split_fields(text: Column) -> Column:
