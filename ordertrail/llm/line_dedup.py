@@ -107,7 +107,9 @@ def _kept(lines: Column, gone: Column) -> Column:
     return let(F.concat(F.array(F.lit(-1)), gone), between)
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, counts: bool = True
+) -> DataFrame:
     """The documents without the runs of lines that were there before.
 
     A line goes if it lies in ``min_lines`` consecutive lines, or in fewer with
@@ -117,7 +119,7 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_word
     input, not on what is left. Blank lines belong to the line before them.
 
     Returns the input's columns and rows, with the shortened text, plus
-    ``n_lines`` and ``n_removed``. A missing text stays missing; a missing
+    ``n_lines`` and ``n_removed`` if ``counts`` are wanted. A missing text stays missing; a missing
     ``doc_id`` counts as the smallest one.
     """
     found = repeated_windows(docs, min_lines, min_words).distinct()
@@ -132,6 +134,8 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_word
     result = joined.select("document", let(_lines(F.col("document.text")), outcome).alias("outcome"))
     text = F.when(F.col("document.text").isNotNull(), F.array_join("outcome.kept", "\n"))
     columns = [text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
+    if not counts:
+        return result.select(*columns)
     n, left = F.col("outcome.n"), F.size("outcome.kept")
     return result.select(*columns, n.cast("bigint").alias("n_lines"), (n - left).cast("bigint").alias("n_removed"))
 

@@ -183,7 +183,10 @@ def _links(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     places = paired.groupBy("digest").agg(F.collect_list(F.struct("tree", "key", low, high, "block")).alias("places"))
     places = classes.join(stored(places, "class-places"), "digest")
-    wanted = texts.join(stored(places, "places"), ["id", "print"]).select("digest", "keys", "places", "text")
+    places = stored(places, "places")
+    # Few texts share a bucket. Their ids alone are a small table, so that the other texts can go before any shuffle.
+    some = texts.join(stored(places.select("id", "print"), "bucket-ids"), ["id", "print"], "left_semi")
+    wanted = some.join(places, ["id", "print"]).select("digest", "keys", "places", "text")
 
     def make():
         known = WordHashes()
@@ -203,12 +206,20 @@ def _links(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of one with a smaller ``doc_id``; all columns are kept."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select("doc_id").distinct()
-    columns = F.struct(*[F.col(c) for c in docs.columns]).alias("document")
-    rows = docs.select(columns, F.col("doc_id").alias("own"))
-    kept = stored(kept, "kept-ids")
-    return rows.join(kept, F.col("own").eqNullSafe(kept["doc_id"]), "left_semi").select("document.*")
+    """The documents without near duplicates of one with a smaller ``doc_id``; all columns are kept.
+
+    Of rows with the same ``doc_id``, one stays. Only the ids of documents that
+    go, or are there more than once, are joined to the documents.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("stays")
+    )
+    special = stored(found.where("n > 1 OR NOT stays"), "grouped-ids")
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("document"), F.col("doc_id").alias("own"))
+    same = F.col("own").eqNullSafe(F.col("doc_id"))
+    single = rows.join(special, same, "left_anti")
+    repeated = rows.join(special.where("stays"), same, "left_semi").dropDuplicates(["own"])
+    return single.union(repeated).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Cutting the sequences from the documents' lengths is a cutting-stock problem.
 It depends on the documents only through a histogram of lengths, so it is
-solved once, on the driver, from a table whose size doesn't depend on the
+solved once, in a single task, from a table whose size doesn't depend on the
 corpus. The solution says how many sequences follow each pattern of lengths;
 documents, ranked by length, then take their places in parallel.
 """
@@ -218,8 +218,49 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY)
     return map_batches(docs.select("doc_id", "text"), make, schema)
 
 
-def planned(sized: DataFrame, room: int) -> pd.DataFrame:
-    """The blocks of ``plan_blocks`` for the column ``size_class``, by first position.
+class Items(NamedTuple):
+    """How pieces make up the items of the plan; each array has one entry for each length up to the capacity.
+
+    Short pieces of one length go together in bundles of ``together``, so that
+    little is lost when sizes are rounded up. Those left over are items of
+    their own.
+    """
+
+    first: np.ndarray
+    together: np.ndarray
+    bundles: np.ndarray
+    first_bundle: np.ndarray
+    first_single: np.ndarray
+
+    def of(self, position: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The items of pieces at positions in the order of lengths."""
+        place, each = position - self.first[length], self.together[length]
+        bundled = each * self.bundles[length]
+        return np.where(place < bundled, self.first_bundle[length] + place // each, self.first_single[length] + place - bundled)
+
+
+def bundled_items(histogram: dict[int, int], capacity: int, grain: int) -> tuple[Items, dict[int, int]]:
+    """The items that pieces make up, and how many there are of each size in units of ``grain``."""
+    lengths, room = np.arange(capacity + 1), capacity // grain
+    counts = np.array([histogram.get(length, 0) for length in lengths.tolist()])
+    # The bundles with which most pieces of a length fit into a sequence; of equally good ones, the smallest.
+    each = np.arange(1, grain + 1)[:, None]
+    units = np.maximum(-(-each * lengths // grain), 1)
+    together = (each * (room // units)).argmax(axis=0) + 1
+    bundles = np.where(together > 1, counts // together, 0)
+    kinds = np.concatenate([units[together - 1, lengths], units[0]])
+    numbers = np.concatenate([bundles, counts - together * bundles])
+    # Items are numbered by size.
+    order = np.argsort(kinds, kind="stable")
+    starts = np.empty_like(numbers)
+    starts[order] = np.cumsum(numbers[order]) - numbers[order]
+    sizes = np.bincount(kinds, numbers).astype(np.int64)
+    items = Items(np.cumsum(counts) - counts, together, bundles, *np.split(starts, 2))
+    return items, {size: count for size, count in enumerate(sizes.tolist()) if count}
+
+
+def planned(spark: SparkSession, sizes: dict[int, int], room: int) -> pd.DataFrame:
+    """The blocks of ``plan_blocks``, by first position.
 
     The plan is made in a task, not on the driver: Spark gives its Python
     workers one thread for linear algebra, while numpy's threads can block
@@ -227,11 +268,11 @@ def planned(sized: DataFrame, room: int) -> pd.DataFrame:
     """
 
     def plan(classes: pd.DataFrame) -> pd.DataFrame:
-        histogram = dict(zip(classes["size_class"].tolist(), classes["count"].tolist(), strict=True))
+        histogram = dict(zip(classes["size"].tolist(), classes["count"].tolist(), strict=True))
         return pd.DataFrame(plan_blocks(histogram, room), columns=Block._fields)
 
-    histogram = sized.groupBy("size_class").count()
-    blocks = histogram.groupBy().applyInPandas(plan, "first bigint, sequence bigint, each bigint")
+    table = spark.createDataFrame(list(sizes.items()), "size bigint, count bigint")
+    blocks = table.groupBy().applyInPandas(plan, "first bigint, sequence bigint, each bigint")
     return blocks.toPandas().sort_values("first")
 
 
@@ -240,22 +281,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN) -> Dat
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length`` (from 1 to
     ``capacity``); its other columns are kept. Adds ``sequence_id`` and
-    ``offset``, which is gapless from 0 in each sequence. Lengths are rounded
-    up to a multiple of ``grain`` for planning only.
+    ``offset``, which is gapless from 0 in each sequence. The plan counts in
+    units of ``grain`` tokens.
     """
-    sized = pieces.withColumn("size_class", F.ceil(F.col("length") / grain).cast("int"))
-    blocks = planned(sized, capacity // grain)
+    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    items, sizes = bundled_items(histogram, capacity, grain)
+    blocks = planned(pieces.sparkSession, sizes, capacity // grain)
     first, sequence, each = (blocks[name].to_numpy(np.int64) for name in Block._fields)
 
     @F.pandas_udf("bigint")
-    def assigned(position: pd.Series) -> pd.Series:
-        at = position.to_numpy()
+    def assigned(position: pd.Series, length: pd.Series) -> pd.Series:
+        at = items.of(position.to_numpy(), length.to_numpy())
         k = np.searchsorted(first, at, side="right") - 1
         return pd.Series(sequence[k] + (at - first[k]) // each[k])
 
-    ranked = with_position(sized, [F.col(c) for c in ("size_class", "doc_id", "start")], "position", start=0)
+    ranked = with_position(pieces, [F.col(c) for c in ("length", "doc_id", "start")], "position", start=0)
     before = Window.partitionBy("sequence_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    return ranked.withColumn("sequence_id", assigned("position")).select(
+    return ranked.withColumn("sequence_id", assigned("position", "length")).select(
         *pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
     )
 
