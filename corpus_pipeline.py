@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage reads what the stage before it wrote, so a failed run can go on
-from the last complete stage.
+Each stage reads what the stage before it wrote. Documents without text, or
+with an empty one, don't pass the quality rules; other columns can be missing
+or hold nulls, and pass through unchanged.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from ordertrail.llm.corpus import read_documents, stored
 from ordertrail.llm.line_dedup import without_repeated_lines
 from ordertrail.llm.near_duplicates import first_of_each_group
 from ordertrail.llm.packing import pack_documents
-from ordertrail.llm.private_data import replace_private_data
+from ordertrail.llm.private_data import replace_private_data, surrogate_key
 from ordertrail.llm.quality_rules import well_formed
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -34,7 +35,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut runs of lines that an earlier document has; documents with nothing left go."""
-    return _as_documents(without_repeated_lines(docs), docs).where("text != ''")
+    return _as_documents(without_repeated_lines(docs, counts=False), docs).where("text != ''")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +44,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put surrogates in place of personal data."""
-    return _as_documents(replace_private_data(docs, key="ordertrail"), docs)
+    """Put surrogates in place of personal data; their key is a setting of the session."""
+    return _as_documents(replace_private_data(docs, surrogate_key(spark), count=None), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
