@@ -41,7 +41,8 @@ GATHERED = 1_000_000
 BLOCK = 512
 
 FREQUENCIES = pa.schema({"lang": pa.string(), "term": pa.string(), "n": pa.int64()})
-COUNTS = pa.schema({"lang": pa.string(), "source": pa.string(), "ordinal": pa.int64(), "term": pa.string(), "n": pa.int64()})
+COUNTS = pa.schema({"lang": pa.string(), "source": pa.string(), "ordinal": pa.int64(), "n": pa.int64()})
+ITEMS = pa.schema({"lang": pa.string(), "ordinal": pa.int64(), "item": pa.string()})
 DISTANCES = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
 
 
@@ -123,7 +124,7 @@ class Ordinals(dict):
 
 
 def term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often each source has each kept term: ``lang``, ``source``, ``ordinal``, ``term`` and ``n``.
+    """How often each source has each kept term: ``lang``, ``source``, ``ordinal`` and ``n``.
 
     The texts run through the transducers, which are broadcast. When these are
     larger than ``BYTES_AT_ONCE``, each pass takes a part of them.
@@ -136,8 +137,8 @@ def term_counts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         passes[end // BYTES_AT_ONCE][part["lang"], part["first"]] = before[part["lang"]]
         before[part["lang"]] += part["terms"]
     counts = [_counted(texts, vocabulary, places) for places in passes.values()]
-    empty = texts.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, term string, n bigint")
-    return reduce(DataFrame.union, counts, empty).groupBy("lang", "source", "ordinal", "term").agg(F.sum("n").alias("n"))
+    empty = texts.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, n bigint")
+    return reduce(DataFrame.union, counts, empty).groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
 
 
 def _counted(texts: DataFrame, vocabulary: DataFrame, places: dict[tuple[str, str], int]) -> DataFrame:
@@ -164,11 +165,29 @@ def _counted(texts: DataFrame, vocabulary: DataFrame, places: dict[tuple[str, st
 
     def passed(counts: dict[tuple[str, str], Counter], ordinals: dict[str, Ordinals]) -> Iterator[pa.RecordBatch]:
         for (lang, source), terms in counts.items():
-            kept = [(place, term, n) for term, n in terms.items() if (place := ordinals[lang][term]) >= 0]
-            if kept:
-                yield _batch(COUNTS, [lang] * len(kept), [source] * len(kept), *zip(*kept, strict=True))
+            place = np.fromiter(map(ordinals[lang].__getitem__, terms), np.int64, len(terms))
+            n, kept = np.fromiter(terms.values(), np.int64, len(terms)), place >= 0
+            size = int(kept.sum())
+            yield _batch(COUNTS, pa.repeat(lang, size), pa.repeat(source, size), place[kept], n[kept])
 
-    return texts.mapInArrow(count, "lang string, source string, ordinal bigint, term string, n bigint")
+    return texts.mapInArrow(count, "lang string, source string, ordinal bigint, n bigint")
+
+
+def _named(listed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The terms at the listed places, in ``item``, from the transducers that hold them."""
+    earlier = Window.partitionBy("lang").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    parts = vocabulary.select("lang", "first", "terms", F.coalesce(F.sum("terms").over(earlier), F.lit(0)).alias("before"))
+    places = listed.select("lang", "ordinal").distinct().join(parts, "lang")
+    places = places.where("ordinal >= before AND ordinal < before + terms").groupBy("lang", "first", "before")
+    wanted = places.agg(F.collect_list("ordinal").alias("ordinals")).join(vocabulary, ["lang", "first"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(len(b))):
+            terms = Vocabulary(*pickle.loads(row["packed"]))
+            items = [terms.term(o - row["before"]) for o in row["ordinals"]]
+            yield _batch(ITEMS, pa.repeat(row["lang"], len(items)), row["ordinals"], items)
+
+    return wanted.select("lang", "before", "ordinals", "packed").mapInArrow(name, "lang string, ordinal bigint, item string")
 
 
 def _share(n: Column, total: Column, kept: Column) -> Column:
@@ -215,7 +234,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     sources = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
     sources = stored(sources.na.fill(0, ["total", "kept"]), "sources")
     shares = counts.join(sources, ["lang", "source"]).select(
-        "lang", "source", "ordinal", "term", _share(F.col("n"), F.col("total"), F.col("kept")).alias("p")
+        "lang", "source", "ordinal", _share(F.col("n"), F.col("total"), F.col("kept")).alias("p")
     )
 
     blocks = F.explode(F.sequence(F.lit(0), F.call_function("div", F.col("kept") - 1, F.lit(BLOCK)))).alias("block")
@@ -241,7 +260,8 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     common = common.select("lang", "ordinal", _share(F.col("n"), F.col("total"), F.col("kept")).alias("q"))
     more = shares.join(common, ["lang", "ordinal"]).where("p > q").withColumn("value", F.expr("(p - q) * (p - q) div q"))
     listed = more.withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "ordinal")))
-    listed = listed.where(F.col("rank") <= LISTED).withColumnRenamed("term", "item")
+    listed = stored(listed.where(F.col("rank") <= LISTED).select("lang", "source", "ordinal", "value", "rank"), "listed-terms")
+    listed = listed.join(_named(listed, vocabulary), ["lang", "ordinal"])
 
     columns = ["lang", "source", F.col("part"), "item", "value", "rank"]
     return pairs.withColumn("part", F.lit("pair")).select(columns).union(listed.withColumn("part", F.lit("term")).select(columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterable
 from os.path import commonprefix
 from typing import NamedTuple
@@ -32,6 +33,16 @@ class Vocabulary(NamedTuple):
             state = self.targets[arc]
         return place if self.final[state] else -1
 
+    def term(self, ordinal: int) -> bytes:
+        """The term that ``ordinal`` others come before."""
+        state, found = len(self.final) - 1, bytearray()
+        while ordinal or not self.final[state]:
+            arc = bisect_right(self.before, ordinal, self.first[state], self.first[state + 1]) - 1
+            ordinal -= self.before[arc]
+            found.append(self.labels[arc])
+            state = self.targets[arc]
+        return bytes(found)
+
 
 def build(terms: Iterable[bytes]) -> Vocabulary:
     """The transducer of terms that come in ascending order, each once.

@@ -70,6 +70,7 @@ def test_transducer_gives_places_in_order():
     terms = sorted({str(n).encode() for n in range(0, 5000, 3)} | {"été".encode(), b"a", b"ab", b"abc"})
     found = build(terms)
     assert [found.ordinal(t) for t in terms] == list(range(len(terms)))
+    assert [found.term(i) for i in range(len(terms))] == terms
     assert {found.ordinal(t) for t in (b"", b"1", b"abcd", b"\xc3", b"4999999")} == {-1}
     # Numbers that end alike share their states.
     assert len(found.final) < 40
