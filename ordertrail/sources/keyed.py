@@ -2,19 +2,21 @@
 
 A keyed table stores each key in exactly one bucket folder
 (``_bucket=<pmod(xxhash64(key), buckets)>``), so an upsert of a set of keys
-rewrites only the buckets those keys fall into, using Spark's dynamic
-partition overwrite; other buckets are not touched. Replaying the same
-upsert gives the same table, which makes it safe to retry after a failure.
+writes only the buckets those keys fall into. Replaying the same upsert gives
+the same table, which makes it safe to retry after a failure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+EPOCH = "_epoch"
 
 
 def bucket_of(key: str, buckets: int):
@@ -49,30 +51,51 @@ def upsert_keyed(
     key: str,
     buckets: int,
     merge: Callable[[DataFrame], DataFrame],
-    exists: bool,
+    epoch: int,
 ) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
+    """Merge the ``updates`` of one micro-batch into the keyed table at ``path``.
 
     ``merge`` receives the union of the current rows of the touched buckets
-    and the updates and must return one row per key; it has to be
-    idempotent (merging the same updates twice gives the same rows), which
-    makes a replayed micro-batch harmless. The merged buckets are cut from
-    their lineage with ``checkpoint()`` before they overwrite the folders
-    they were read from.
+    and the updates, and must return one row per key. The merged buckets are
+    written beside the old ones, under their own ``epoch``. So a stop at any
+    moment leaves every older copy in place, and a replayed micro-batch starts
+    from the same rows and replaces only what it wrote itself.
     """
     tagged = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    if exists:
+    current = _latest_buckets(spark, path, before=epoch)
+    if current is not None:
         touched = tagged.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-        combined = current.unionByName(tagged)
-    else:
-        combined = tagged
-    merged = merge(combined.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets)).checkpoint()
+        tagged = current.join(touched, BUCKET, "left_semi").select(*tagged.columns).unionByName(tagged)
+    merged = merge(tagged.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
     (
-        merged.repartition(BUCKET)
+        merged.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+        .repartition(BUCKET)
         .sortWithinPartitions(key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(EPOCH, BUCKET)
         .parquet(path)
     )
+
+
+def _latest_buckets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the newest copy of each bucket; None if there is no table yet."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    if before is not None:
+        rows = rows.where(F.col(EPOCH) < before)
+    # Both columns are folder names, so no row is read for this small table.
+    newest = rows.groupBy(BUCKET).agg(F.max(EPOCH).alias(EPOCH))
+    return rows.join(newest, [EPOCH, BUCKET], "left_semi")
+
+
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table that ``upsert_keyed`` maintains; none before the first one."""
+    rows = _latest_buckets(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -32,8 +32,9 @@ from ordertrail.functions.exprs import cutoff_literal, trailing_cutoff
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.schemas import ITEM_COLUMNS, ORDER_ITEMS, ORDER_RECORDS, RECORD_COLUMNS
 from ordertrail.session import run_dir, shared_dir
-from ordertrail.sources.keyed import read_keyed, upsert_keyed
+from ordertrail.sources.keyed import read_upserted, upsert_keyed
 from ordertrail.sources.tables import read_table
+from ordertrail.sources.versions import commit, current_version, new_version
 from ordertrail.streaming.sources import run_available, start_batches, table_stream
 
 KEY = "external_id"
@@ -64,7 +65,7 @@ def best_records_merger(spark: SparkSession, table: str, window=None):
             KEY,
             BUCKETS,
             lambda both: dedup.best_records(both.select(*RECORD_COLUMNS)),
-            _table_exists(spark, table),
+            epoch,
         )
 
     return handle
@@ -187,9 +188,7 @@ def stream_order_intake(
 
 
 def current_best(spark: SparkSession, best: str) -> DataFrame:
-    if not _table_exists(spark, best):
-        return spark.createDataFrame([], ORDER_RECORDS)
-    return read_keyed(spark, best, ORDER_RECORDS)
+    return read_upserted(spark, best, ORDER_RECORDS)
 
 
 def current_lines(spark: SparkSession, folder: str, best: str, items: str) -> DataFrame:
@@ -210,18 +209,23 @@ def best_orders_stream(spark: SparkSession, folder: str, work: str | None = None
 
 
 def _maintained(spark: SparkSession, folder: str, work: str | None, purpose: str, build) -> DataFrame:
-    """Run the intake and keep ``build(export)`` current in ``{work}/result``."""
+    """Run the intake and keep ``build(export)`` current in ``{work}/result``.
+
+    Each refresh is written in full before it takes the place of the last one.
+    """
     work = work or run_dir(spark, purpose)
     best, items = f"{work}/best_records", f"{work}/order_items"
     result = f"{work}/result"
 
     def refresh(epoch: int) -> None:
-        build(current_lines(spark, folder, best, items)).write.mode("overwrite").parquet(result)
+        version = new_version(result)
+        build(current_lines(spark, folder, best, items)).write.parquet(version)
+        commit(spark, result, version)
 
     stream_order_intake(spark, folder, work, refresh=refresh)
-    if not _table_exists(spark, result):
+    if current_version(spark, result) is None:
         refresh(-1)
-    return spark.read.parquet(result)
+    return spark.read.parquet(current_version(spark, result))
 
 
 def order_lines_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from ordertrail.plans import export_sql
 from ordertrail.plans import feed as feed_jobs
+from ordertrail.sources.keyed import read_upserted, upsert_keyed
 from ordertrail.streaming import feed_stream, order_streams
 
 
@@ -71,3 +73,53 @@ def test_feed_stream_equals_batch_loader(spark, small, tmp_path):
     assert sorted(feed_jobs.loaded_items(spark, store).collect()) == sorted(
         feed_jobs.loaded_items(spark, str(tmp_path / "batch")).collect()
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (order_streams.sales_summary_stream, export_sql.SALES_SUMMARY_SQL),
+        (order_streams.check_counts_stream, export_sql.CHECK_COUNTS_SQL),
+        (order_streams.status_funnel_stream, export_sql.STATUS_FUNNEL_SQL),
+    ],
+)
+def test_results_survive_a_stop_inside_a_micro_batch(spark, small, tmp_path, monkeypatch, job, sql):
+    folder, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    os.makedirs(folder)
+    copy_table(small, folder, "sellers")
+    split_table(small, folder, "order_records", 3, 5, keep={0})
+    split_table(small, folder, "order_items", 3, 6, keep={0, 1})
+    first = sorted(map(str, job(spark, folder, work).collect()))
+    split_table(small, folder, "order_records", 3, 5, keep={1, 2})
+    split_table(small, folder, "order_items", 3, 6, keep={2})
+
+    def stopped(*args):
+        raise RuntimeError("stopped after the records and lines were stored")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped after"):
+        patched.setattr(order_streams, "commit", stopped)
+        job(spark, folder, work)
+    shown = spark.read.parquet(order_streams.current_version(spark, f"{work}/result"))
+    assert sorted(map(str, shown.collect())) == first
+    assert_same_rows(job(spark, folder, work), small, sql)
+
+
+def test_a_stopped_upsert_leaves_every_older_bucket(spark, tmp_path):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "k bigint, v bigint")
+
+    def upsert(rows, epoch, merge=lambda both: both.groupBy("k").agg(F.max("v").alias("v"))):
+        upsert_keyed(spark, rows, str(tmp_path / "table"), "k", 4, merge, epoch)
+
+    def current():
+        return dict(map(tuple, read_upserted(spark, str(tmp_path / "table"), frame().schema).collect()))
+
+    fail = F.udf(lambda v: 1 // 0, "bigint")
+    assert current() == {}
+    upsert(frame(*[(k, 1) for k in range(20)]), 0)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        upsert(frame((3, 5)), 1, lambda both: both.withColumn("v", fail("v")))
+    assert current() == {k: 1 for k in range(20)}
+    upsert(frame((3, 5), (4, 0)), 1)
+    upsert(frame((3, 5), (4, 0)), 1)
+    assert current() == {k: 5 if k == 3 else 1 for k in range(20)}
