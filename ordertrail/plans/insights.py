@@ -106,3 +106,22 @@ def article_sales(
     return ranked.join(F.broadcast(total)).select(
         "position", *per_article.columns, F.col("running_revenue").cast("decimal(28,2)"), share.alias("running_share")
     )
+
+
+def article_pairs(
+    spark: SparkSession, folder: str, as_of: DateLike = PERIOD_END, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Articles ordered together: how many orders hold both, and how that compares with chance.
+
+    An order holds an article if it has any line with it. A ``lift`` above 1
+    means that the two are together more often than independent choices would be.
+    """
+    held = checkpointed(export_lines(spark, folder, as_of, days).select("order_id", "sku").distinct())
+    pairs = held.alias("a").join(held.alias("b"), F.expr("a.order_id = b.order_id AND a.sku < b.sku"))
+    together = pairs.groupBy(F.col("a.sku").alias("sku_a"), F.col("b.sku").alias("sku_b")).agg(F.count(F.lit(1)).alias("pair_orders"))
+    each = checkpointed(held.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")))
+    orders = held.agg(F.count_distinct("order_id").cast("double").alias("n"))
+    counted = together.join(each.toDF("sku_a", "orders_a"), "sku_a").join(each.toDF("sku_b", "orders_b"), "sku_b")
+    lift = F.col("pair_orders") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    # The number of orders is a single row.
+    return counted.join(F.broadcast(orders)).select("sku_a", "sku_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 from ordertrail.operators import ordering
 from ordertrail.operators.percentiles import percentiles
-from ordertrail.plans import backfill, backfill_sql, export, export_sql, insights
+from ordertrail.plans import backfill, backfill_sql, export, export_sql, insights, spellings
+from ordertrail.sources.versions import current_version
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])
@@ -17,6 +18,8 @@ from ordertrail.plans import backfill, backfill_sql, export, export_sql, insight
     [
         (insights.delivery_times, export_sql.DELIVERY_TIMES_SQL),
         (insights.article_sales, export_sql.ARTICLE_SALES_SQL),
+        (insights.article_pairs, export_sql.ARTICLE_PAIRS_SQL),
+        (spellings.unify_spellings, export_sql.UNIFY_SPELLINGS_SQL),
         (backfill.report_request_diff, backfill_sql.REPORT_REQUEST_DIFF_SQL),
     ],
 )
@@ -59,3 +62,10 @@ def test_any_two_reports_can_be_compared(spark, small):
 
 def test_an_empty_period_has_no_articles(spark, small):
     assert insights.article_sales(spark, small, as_of=dt.date(2090, 1, 1)).isEmpty()
+
+
+def test_unified_tables_have_one_spelling(spark, small, tmp_path):
+    assert not spellings.unify_spellings(spark, small, str(tmp_path)).isEmpty()
+    version = current_version(spark, str(tmp_path))
+    assert spark.read.parquet(f"{version}/order_items.parquet").count() == spark.read.parquet(f"{small}/order_items.parquet").count()
+    assert spellings.unify_spellings(spark, version, str(tmp_path / "again")).isEmpty()
