@@ -15,6 +15,7 @@ from ordertrail.functions.exprs import trailing_cutoff
 from ordertrail.operators import aggregates, checks, dedup, funnel, lines
 from ordertrail.operators.ordering import with_position
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
+from ordertrail.session import run_dir
 from ordertrail.sources.sinks import write_table
 from ordertrail.sources.tables import read_order_tables, read_table
 
@@ -73,11 +74,11 @@ def order_lines_export(
 ) -> DataFrame:
     """The export: best recent record per key, joined to its lines and seller, with margin.
 
-    With ``out``, the lines are also written there in order, as Parquet or CSV.
+    The lines are written to ``out``, by default a new run folder, in delivery
+    order, as Parquet or CSV.
     """
     found = export_lines(spark, folder, as_of, days)
-    if out:
-        write_table(lines.sort_lines(found), out, fmt)
+    write_table(lines.sort_lines(found), out or run_dir(spark, "order-lines"), fmt)
     return found
 
 

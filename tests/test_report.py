@@ -1,12 +1,13 @@
 """The written report: six tables from one export, also when the export is empty."""
 
+import csv
 import datetime as dt
 import os
 
 import pytest
 
 from oracle import assert_same_rows
-from ordertrail.plans import csv_text, export_sql, report
+from ordertrail.plans import csv_text, export, export_sql, report
 from ordertrail.plans.report import REPORT_TABLES
 
 
@@ -59,3 +60,13 @@ def test_export_csv_file_is_ordered(spark, small, tmp_path):
             written.extend(line.rstrip("\n") for line in fh)
     assert written == expected
     assert written[0].startswith("order_id,date,channel")
+
+
+def test_written_export_is_sorted(spark, small, tmp_path):
+    found = export.order_lines_export(spark, small, out=str(tmp_path / "lines"), fmt="csv")
+    files = sorted((tmp_path / "lines").glob("part-*"))
+    header, *rows = csv.reader(line for file in files for line in file.read_text(encoding="utf-8").splitlines())
+    assert header == found.columns
+    keys = [(-dt.datetime.fromisoformat(r["date"]).timestamp(), r["external_id"], r["sku"]) for r in (dict(zip(header, row)) for row in rows)]
+    assert keys == sorted(keys)
+    assert len(keys) == found.count() > 0
