@@ -2,10 +2,9 @@
 
 import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 
-from feed_rules import judge
+from merged_tables import accepted_rows, best, current_tables, frame_of, rows_of
 from oracle import normalized
 from ordertrail.operators.aggregates import sales_summary
 from ordertrail.operators.lines import order_lines
@@ -17,40 +16,11 @@ from ordertrail.sources.versions import current_version
 DAY = dt.datetime(2025, 10, 1)
 
 
-def rows_of(folder, table):
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
-
-
-def accepted_rows(folder):
-    """Records and lines of accepted deliveries, by delivery."""
-    lines = {tuple(r.values()) for t in ("feed_lines", "feed_redeliveries") for r in rows_of(folder, t)}
-    _, parsed, verdicts = judge(lines)
-    found = {b: ([], []) for b, verdict in verdicts.items() if verdict[0]}
-    for (b, file, _), (row, _) in parsed.items():
-        if b in found:
-            found[b][file != "orders.csv"].append(row)
-    return found
-
-
-def current_tables(folder):
-    records = {r["id"]: (None, r) for r in rows_of(folder, "order_records")}
-    lines = {None: rows_of(folder, "order_items")}
-    for batch, (new, items) in sorted(accepted_rows(folder).items()):
-        records |= {r["id"]: (batch, r) for r in new}
-        lines[batch] = items
-    sources = {(batch, i) for i, (batch, _) in records.items()}
-    items = [line for batch, some in lines.items() for line in some if (batch, line["order_id"]) in sources]
-    return [r for _, r in records.values()], items
-
-
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_refresh_equals_plain_merge_and_can_be_repeated(spark, request, tables, tmp_path, monkeypatch):
     folder, root = request.getfixturevalue(tables), str(tmp_path)
     records, items = current_tables(folder)
-    frames = [
-        spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema)
-        for rows, schema in ((records, ORDER_RECORDS), (items, ORDER_ITEMS))
-    ]
+    frames = [frame_of(spark, rows, schema) for rows, schema in ((records, ORDER_RECORDS), (items, ORDER_ITEMS))]
     expected = sales_summary(order_lines(*frames, read_table(spark, folder, "sellers"), "2025-12-01", 90)).collect()
     found = nightly.refresh_sales_report(spark, folder, root)
     assert normalized(found.collect()) == normalized(expected)
@@ -99,16 +69,6 @@ def test_deliveries_can_be_merged_in_any_order(spark):
     assert sorted(o for b, o, *_ in results[0][1].elements() if not b) == [3]
 
 
-def best(records):
-    """The best record of each key."""
-    first = dt.datetime.min
-    order = {r["id"]: (r["delivered_at"] is not None, r["delivered_at"] or first, r["updated_at"], -r["id"]) for r in records}
-    found = {}
-    for r in sorted(records, key=lambda r: order[r["id"]]):
-        found[r["external_id"]] = r
-    return found
-
-
 def overlaps(stored, deliveries):
     by_id, before = {r["id"]: r for r in stored}, best(stored)
     for batch, new in deliveries.items():
