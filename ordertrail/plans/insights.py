@@ -44,19 +44,19 @@ def seller_resend_share(
 
     A high share points at a seller whose systems resend orders. The
     winner of each key comes from the skew-safe grouped maximum; the
-    records are compared with it by joining on the key.
+    records are compared with it by joining on the key. Sellers are told
+    apart by id, so unknown ones and those without an id have their own rows.
     """
     records = read_table(spark, folder, "order_records")
     recent = dedup.trailing_window(records, as_of, days)
     best = dedup.best_records(recent, columns=["external_id", "id"])
     winners = checkpointed(best.select("external_id", F.col("id").alias("winner_id")))
     judged = recent.join(winners, "external_id", "inner").withColumn("lost", F.col("id") != F.col("winner_id"))
-    named = lines.attach_seller(judged, read_table(spark, folder, "sellers"))
-    per_seller = named.groupBy("seller").agg(
+    per_seller = judged.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("lost").alias("superseded")
     )
-    return per_seller.select(
-        "seller", "records", "superseded", (F.col("superseded") / F.col("records")).alias("superseded_share")
+    return lines.attach_seller(per_seller, read_table(spark, folder, "sellers")).select(
+        "seller_id", "seller", "records", "superseded", (F.col("superseded") / F.col("records")).alias("superseded_share")
     )
 
 
