@@ -7,11 +7,13 @@ descriptions in order. A text is as toxic as its most toxic window.
 
 from __future__ import annotations
 
+import pickle
 import re
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,12 +196,24 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Model | None:
-    """Train on at most ``most`` labelled texts of each class, chosen by a hash of the id, none of them held out."""
+    """Train on at most ``most`` labelled texts of each class, chosen by a hash of the id, none of them held out.
+
+    The network is trained in one task, so the texts never reach the driver and
+    a lost executor only starts the training again.
+    """
     known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (0, 1)]
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sorted(examples.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").collect())
-    return train([r["text"] for r in rows], [int(r["toxic"]) for r in rows])
+    examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
+        F.broadcast(chosen[0].union(chosen[1])), "doc_id"
+    )
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "text", "toxic"])
+        model = train(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
+        return pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    trained = examples.groupBy().applyInPandas(fit, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else None
 
 
 def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
