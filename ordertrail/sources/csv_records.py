@@ -42,7 +42,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = counts.select(*BLOCK, "odd_lines", (F.coalesce(before, F.lit(0)) % 2).alias("inside")).checkpoint()
     if (blocks.agg(F.sum("odd_lines")).first()[0] or 0) % 2:
         raise MalformedCsv(f"{path}: a quoted field is not closed")
-    known = lines.join(blocks, BLOCK)
+    # With one row per file block, this table is small however large the file is, so the lines stay where they were read.
+    known = lines.join(F.broadcast(blocks), BLOCK)
     spanning = (F.col("inside") == 1) | (F.col("odd_lines") > 0)
     whole = known.where(~spanning).select(F.struct(*PLACE).alias("place"), F.col("line").alias("text"))
 
@@ -55,7 +56,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     # A record that goes on in further blocks began in the last block with a beginning.
     last = F.last("record", ignorenulls=True).over(Window.orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, -1))
     earlier = mixed.groupBy(*BLOCK).agg(F.max("record").alias("record")).select(*BLOCK, last.alias("open"))
-    pieces = mixed.join(earlier, BLOCK).select(F.coalesce("record", "open").alias("place"), F.struct(*PLACE).alias("piece"), "line")
+    pieces = mixed.join(F.broadcast(earlier), BLOCK).select(F.coalesce("record", "open").alias("place"), F.struct(*PLACE).alias("piece"), "line")
     joined = pieces.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("piece", "line")))["line"].alias("lines"))
     return whole.union(joined.select("place", F.array_join("lines", "\n")))
 

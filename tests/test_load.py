@@ -34,6 +34,19 @@ def test_every_value_comes_back(spark, tmp_path):
     assert sorted((int(r["id"]), r["name"]) for r in found) == [(i, n or "") for i, n in sorted(rows, key=lambda r: r[0])]
 
 
+def test_lines_of_a_file_are_not_shuffled(spark, tmp_path):
+    write_csv_text(spark.createDataFrame([(i, "name") for i in range(50)], SELLERS), str(tmp_path / "sellers.csv"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the tables were large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_csv_records(spark, str(tmp_path / "sellers.csv"))
+        assert rows.count() == 50
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_loaded_tables_equal_the_given_ones(spark, odd, tmp_path):
     root = str(tmp_path)
     report = load_order_tables(spark, odd, root).collect()
