@@ -4,6 +4,9 @@ A keyed table stores each key in exactly one bucket folder
 (``_bucket=<pmod(xxhash64(key), buckets)>``), so an upsert of a set of keys
 writes only the buckets those keys fall into. Replaying the same upsert gives
 the same table, which makes it safe to retry after a failure.
+
+Buckets grow with the table, so a large one is written as several files by
+several tasks, each of which sorts no more than the advisory partition size.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ def write_keyed(df: DataFrame, path: str, key: str, buckets: int, mode: str = "o
     """Write ``df`` as a keyed table, replacing the whole table."""
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
-        .repartition(buckets, BUCKET)
-        .sortWithinPartitions(key)
+        .hint("rebalance", F.col(BUCKET))
+        .sortWithinPartitions(BUCKET, key)
         .write.mode(mode)
         .partitionBy(BUCKET)
         .parquet(path)
@@ -69,8 +72,8 @@ def upsert_keyed(
     merged = merge(tagged.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
     (
         merged.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-        .repartition(BUCKET)
-        .sortWithinPartitions(key)
+        .hint("rebalance", F.col(BUCKET))
+        .sortWithinPartitions(EPOCH, BUCKET, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(EPOCH, BUCKET)

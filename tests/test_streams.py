@@ -123,3 +123,16 @@ def test_a_stopped_upsert_leaves_every_older_bucket(spark, tmp_path):
     upsert(frame((3, 5), (4, 0)), 1)
     upsert(frame((3, 5), (4, 0)), 1)
     assert current() == {k: 5 if k == 3 else 1 for k in range(20)}
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 8).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200k")
+    try:
+        upsert_keyed(spark, rows, str(tmp_path / "table"), "k", 1, lambda both: both, 0)
+    finally:
+        spark.conf.set(name, before)
+    assert len(list((tmp_path / "table/_epoch=0/_bucket=0").glob("*.parquet"))) > 4
+    assert read_upserted(spark, str(tmp_path / "table"), rows.schema).distinct().count() == 40_000
