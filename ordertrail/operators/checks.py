@@ -91,13 +91,15 @@ def failing_lines(lines: DataFrame, rule: str) -> DataFrame:
     return lines.where(predicate).select(*LINE_COLUMNS)
 
 
-def check_rows(lines: DataFrame) -> DataFrame:
+def check_rows(lines: DataFrame, repeated_keys: bool = True) -> DataFrame:
     """One row per (rule, failing line), in one pass over the lines.
 
     Each line gets the array of rules it fails and is exploded over it, so
     a line failing two rules appears twice and the lines are read once.
+    If it is known that no line fails the fourth rule, ``repeated_keys=False``
+    saves the shuffle of all lines by key.
     """
-    flagged = flag_repeated_keys(lines)
+    flagged = flag_repeated_keys(lines) if repeated_keys else lines.withColumn("repeated_key", F.lit(False))
     hits = F.array_compact(
         F.array(
             *[F.when(rule, F.lit(name)) for name, rule in line_rules()],

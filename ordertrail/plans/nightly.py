@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertrail.operators import dedup
-from ordertrail.operators.keys import checkpointed
+from ordertrail.operators.keys import checkpointed, rows_without_keys
 from ordertrail.plans.feed import feed_lines, judgements, load_deliveries, loaded_items, loaded_records
 from ordertrail.plans.period import PERIOD_DAYS, PERIOD_END
 from ordertrail.plans.report import build_report
@@ -50,7 +50,7 @@ def merge_deliveries(
     again changes nothing.
 
     Only the ids in the deliveries are compared with the stored tables, whose
-    other rows are passed on without a shuffle as long as these ids are few.
+    other rows are passed on without a shuffle.
     """
     records, items = stored
     new_records, new_items = delivered
@@ -62,8 +62,8 @@ def merge_deliveries(
     arriving = checkpointed(latest.join(newer, "id", "left_anti").select("batch_id", *RECORD_COLUMNS))
     ids = arriving.select("batch_id", F.col("id").alias("order_id"))
     return (
-        records.join(ids.select(F.col("order_id").alias("id")), "id", "left_anti").unionByName(arriving),
-        items.join(ids, "order_id", "left_anti").unionByName(
+        rows_without_keys(records, "id", arriving.select("id")).unionByName(arriving),
+        rows_without_keys(items, "order_id", arriving.select("id")).unionByName(
             new_items.select("batch_id", *ITEM_COLUMNS).join(ids, ["batch_id", "order_id"], "left_semi")
         ),
     )

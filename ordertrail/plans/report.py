@@ -73,8 +73,12 @@ def write_report(spark: SparkSession, export: DataFrame, out: str, fmt: str = "p
         summary = summary.checkpoint()
         write_table(aggregates.sort_summary(summary), paths["summary"], fmt)
         tables["channel_margin"] = channel_margin_from_summary(summary)
-    for name in ("channel_margin", "funnel", "check_counts", "check_rows"):
+    for name in ("channel_margin", "funnel", "check_counts"):
         write_table(tables[name], paths[name], fmt)
+    if fmt == "parquet":
+        counts = spark.read.parquet(paths["check_counts"]).where(F.col("check_name") == checks.DUPLICATE_RULE)
+        tables["check_rows"] = checks.check_rows(reused, repeated_keys=not counts.where("violations > 0").isEmpty())
+    write_table(tables["check_rows"], paths["check_rows"], fmt)
     return paths
 
 
