@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.operators import dedup, lines
-from ordertrail.operators.keys import checkpointed
+from ordertrail.operators.keys import checkpointed, rows_with_keys
 from ordertrail.schemas import ITEM_COLUMNS, LINE_COLUMNS, RECORD_COLUMNS
 
 KEY = dedup.KEY
@@ -93,10 +93,10 @@ def touched_tables(
     before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame], delivered: DataFrame
 ) -> list[tuple[DataFrame, DataFrame]]:
     """Records and lines before and after a merge, of the business keys that it can change."""
-    given = before[0].join(delivered.select("id").distinct(), "id", "left_semi")
+    given = rows_with_keys(before[0], "id", delivered.select("id"))
     keys = checkpointed(given.select(KEY).union(delivered.select(KEY)).distinct())
     found = []
     for records, items in (before, after):
-        records = records.join(keys, KEY, "left_semi")
-        found.append((records, items.join(records.select(F.col("id").alias("order_id")), "order_id", "left_semi")))
+        records = checkpointed(rows_with_keys(records, KEY, keys))
+        found.append((records, rows_with_keys(items, "order_id", records.select("id"))))
     return found
